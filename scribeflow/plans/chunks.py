@@ -19,13 +19,13 @@ def chunk_key(video_id: F.Column, chunk_number: F.Column) -> F.Column:
 
 
 def build_word_chunks(transcripts: DataFrame, size: int = CHUNK_SIZE,
-                      overlap: int = CHUNK_OVERLAP) -> DataFrame:
+                      overlap: int = CHUNK_OVERLAP, extra: tuple[str, ...] = ()) -> DataFrame:
     """Word-window chunks of every transcript, with metadata and chunk_id.
 
     Only the parent columns and the transcript are read: the captions and
     the derived URLs are pruned before the windows are cut.  Duplicate chunk
     texts are kept (the contract check reports them).
     """
-    exploded = explode_word_chunks(transcripts, "transcript", PARENT_COLUMNS, size, overlap)
+    exploded = explode_word_chunks(transcripts, "transcript", PARENT_COLUMNS + list(extra), size, overlap)
     return exploded.withColumn("chunk_id", chunk_key(F.col("video_id"), F.col("chunk_number"))) \
-                   .select(*CHUNK_COLUMNS)
+                   .select(*CHUNK_COLUMNS, *extra)

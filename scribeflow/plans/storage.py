@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_PART = re.compile(r"^g(\d{6})-p(\d{6})-([0-9a-f]{32})$")
+_PART = re.compile(r"^g(\d{6})-p(\d{6})-([0-9a-f]{32})(?:-t([0-9A-Za-z_]+))?$")
 
 
 class FolderTable:
@@ -31,6 +31,15 @@ class FolderTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def tokens(self) -> set[str]:
+        """Tokens of committed parts of the newest generation (see ``append``)."""
+        out = set()
+        for p in self.parts():
+            m = _PART.match(p.rsplit("/", 1)[-1])
+            if m and m.group(4):
+                out.add(m.group(4))
+        return out
+
     def _committed(self) -> list[tuple[int, int, str]]:
         root = self._Path(self.path)
         if not self._fs.exists(root):
@@ -60,24 +69,32 @@ class FolderTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def _write(self, df: DataFrame, gen: int, seq: int) -> str:
+    def _write(self, df: DataFrame, gen: int, seq: int, token: str | None = None) -> str:
         target = f"{self.path}/g{gen:06d}-p{seq:06d}-{uuid.uuid4().hex}"
+        if token:
+            target += f"-t{token}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
         return target
 
-    def overwrite(self, df: DataFrame) -> DataFrame:
+    def overwrite(self, df: DataFrame, token: str | None = None) -> DataFrame:
         """Replace the table's rows with ``df`` in one commit."""
         committed = self._committed()
         gen = committed[-1][0] + 1 if committed else 1
-        self._write(df, gen, 0)
+        self._write(df, gen, 0, token)
         return self.read()
 
-    def append(self, df: DataFrame) -> DataFrame:
-        """Add ``df``'s rows in one commit."""
+    def append(self, df: DataFrame, token: str | None = None) -> DataFrame:
+        """Add ``df``'s rows in one commit.
+
+        With a ``token`` (letters, digits, '_'), an append whose token is already
+        committed is skipped, so a retried batch is written at most once.
+        """
+        if token is not None and token in self.tokens():
+            return self.read()
         committed = self._committed()
         if not committed:
-            return self.overwrite(df)
+            return self.overwrite(df, token)
         gen = committed[-1][0]
         seq = max(s for g, s, _ in committed if g == gen) + 1
-        self._write(df, gen, seq)
+        self._write(df, gen, seq, token)
         return self.read()

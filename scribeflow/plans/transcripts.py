@@ -82,11 +82,12 @@ def surviving_keys(df: DataFrame, row_key: str, order_by: Sequence[str],
     return rows.select(row_key)
 
 
-def finish(df: DataFrame) -> DataFrame:
-    """Add transcript, derived URLs and the fingerprint; conform to the contract."""
+def finish(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Add transcript, derived URLs and the fingerprint; conform to the contract
+    (plus the ``extra`` columns, if any)."""
     out = evaluate_once(with_media_urls(df), transcript=captions_to_text(F.col("vtt")))
     out = out.withColumn("transcript_hash", fingerprint(F.col("transcript")))
-    return out.select(*TRANSCRIPT_COLUMNS)
+    return out.select(*TRANSCRIPT_COLUMNS, *extra)
 
 
 def build_transcripts(df: DataFrame, row_key: str, order_by: Sequence[str],
