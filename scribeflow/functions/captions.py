@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 from scribeflow.functions.text import strip_ws
 
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a Column each time it is referenced, so an expression used
+    several times is computed several times; binding it through a one-element
+    ``transform`` makes every use read the same evaluated value.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
 # A cue timing line: 'start --> end' with optional hours and optional settings.
 TIMING = r"^\s*(?:[0-9]+:)?[0-9]{2}:[0-9]{2}\.[0-9]{3}\s*-->\s*(?:[0-9]+:)?[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 
@@ -23,7 +33,10 @@ def parse_cues(vtt: Column) -> Column:
     Repeats and empty cues are kept; NOTE, STYLE and REGION blocks and the header
     are not cues; a header-only file gives an empty array.
     """
-    norm = F.regexp_replace(vtt, "\r\n?", "\n")
+    return let(F.regexp_replace(vtt, "\r\n?", "\n"), _cues_of_normalized)
+
+
+def _cues_of_normalized(norm: Column) -> Column:
     trimmed = F.regexp_replace(norm, "(\n[ \t]*)+\\z", "")
     blocks = F.split(trimmed, "\n(?:[ \t]*\n)+")
 
@@ -49,13 +62,10 @@ def parse_cues(vtt: Column) -> Column:
 def collapse_repeats(cues: Column) -> Column:
     """Drop a cue equal to the one just before it; the first is compared with ''.
 
-    Each cue is paired with its predecessor by zipping the array with a copy
-    shifted by one, so the lambda never refers back to the whole array (which
-    would evaluate it again for every element).
+    The array is bound once (see ``let``), so comparing each cue with its
+    predecessor reads the bound value instead of evaluating the array again.
     """
-    previous = F.concat(F.array(F.lit("")), F.slice(cues, 1, F.greatest(F.size(cues) - 1, F.lit(0))))
-    paired = F.zip_with(cues, previous, lambda x, p: F.struct(x.alias("x"), (x != p).alias("keep")))
-    return F.transform(F.filter(paired, lambda s: s["keep"]), lambda s: s["x"])
+    return let(cues, lambda c: F.filter(c, lambda x, i: x != F.coalesce(F.get(c, i - 1), F.lit(""))))
 
 
 def cues_to_text(cues: Column) -> Column:

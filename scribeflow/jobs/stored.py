@@ -124,7 +124,7 @@ def archive_to_chunk_table(spark: SparkSession, data_dir: str, table_path: str |
     out = JobOutput(spark, "archive_to_chunk_table")
     catalog = out.store_checked("catalog", catalog_of_pages(spark, data_dir, fetched_pages(spark, data_dir)),
                                 CATALOG_CONTRACT, on_error)
-    transcripts = out.store_checked("transcripts", transcripts_plan(catalog, crawl(spark, data_dir)),
+    transcripts = out.store_checked("transcripts", transcripts_plan(catalog, crawl(spark, data_dir), out),
                                     TRANSCRIPT_CONTRACT, on_error)
     chunks = build_word_chunks(transcripts)
     table = chunk_table(spark, table_path or os.path.join(out.root, "chunk_table"))
