@@ -140,3 +140,24 @@ def conflicting_reingests(spark: SparkSession, data_dir: str) -> DataFrame:
     return (grouped.where(F.col("n_ingests") >= 2)
             .select("video_id", "n_ingests", F.col("n_transcripts").cast("bigint").alias("n_transcripts"),
                     "first_ingest_seq", (F.col("n_transcripts") >= 2).alias("conflicting")))
+
+
+def load_legacy_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy dump under its declared schema, without rows that miss a value.
+
+    A missing or differently typed column fails the job (SchemaMismatch).  Rows
+    with a null go to a stored quarantine table with the name of their first
+    null column; the complete rows are stored and returned.
+    """
+    from scribeflow.jobs.common import JobOutput
+    from scribeflow.sources.tables import SCHEMAS
+
+    df = Archive(spark, data_dir).table("legacy_transcripts")
+    names = [f.name for f in SCHEMAS["legacy_transcripts"].fields]
+    first_null = F.lit(None).cast("string")
+    for name in reversed(names):
+        first_null = F.when(F.col(name).isNull(), F.lit(name)).otherwise(first_null)
+    out = JobOutput(spark, "load_legacy_checked")
+    staged = evaluate_once(df, null_column=first_null)
+    out.store("quarantine", staged.where(F.col("null_column").isNotNull()))
+    return out.store("legacy_transcripts", staged.where(F.col("null_column").isNull()).select(*names))

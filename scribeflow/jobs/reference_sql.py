@@ -300,6 +300,11 @@ FILTER_MEDIA_URLS = f"WITH {_LEGACY_TEXT}\n" + f"""
 SELECT ingest_seq, mp4_url, mp3_url, vtt_url FROM legacy
 WHERE {_media_ok('mp4_url', 'mp4')} AND {_media_ok('mp3_url', 'mp3')} AND {_media_ok('vtt_url', 'vtt')}"""
 
+LOAD_LEGACY_CHECKED = """
+SELECT ingest_seq, video_id, section, speaker, title, video_url, mp4_url, vtt FROM legacy_transcripts
+WHERE ingest_seq IS NOT NULL AND video_id IS NOT NULL AND section IS NOT NULL AND speaker IS NOT NULL
+  AND title IS NOT NULL AND video_url IS NOT NULL AND mp4_url IS NOT NULL AND vtt IS NOT NULL"""
+
 PARSE_CAPTION_CUES = f"SELECT ingest_seq, video_id, {_cues('vtt')} AS cues FROM legacy_transcripts"
 
 COLLAPSE_REPEATED_CUES = f"""
@@ -438,6 +443,7 @@ def reference_sql() -> dict[str, str]:
         "derive_media_urls_first": DERIVE_MEDIA_URLS_FIRST,
         "derive_media_urls_suffix": DERIVE_MEDIA_URLS_SUFFIX,
         "filter_media_urls": FILTER_MEDIA_URLS,
+        "load_legacy_checked": LOAD_LEGACY_CHECKED,
         "parse_caption_cues": PARSE_CAPTION_CUES,
         "collapse_repeated_cues": COLLAPSE_REPEATED_CUES,
         "captions_to_text": CAPTIONS_TO_TEXT,

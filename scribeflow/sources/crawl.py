@@ -13,23 +13,24 @@ def is_success(status) -> F.Column:
 def latest_responses(crawl: DataFrame) -> DataFrame:
     """One row per URL: its latest fetch (largest fetched_at) and the attempt count.
 
-    Rows equal in (url, fetched_at) are copies, so the maximum of a struct led by
-    fetched_at picks the latest response deterministically.  The aggregation is
-    partial before the shuffle, so a URL fetched very often is reduced on the map
-    side.  ``body`` is kept only when the latest status is 2xx; ``attempts``
-    counts distinct fetch times.
+    Rows equal in (url, fetched_at) are copies, so the maximum of a struct led
+    by fetched_at picks the latest response deterministically.  That
+    aggregation is partial before its shuffle, so a URL fetched very often is
+    reduced on the map side, and the response bodies cross the network once.
+    ``attempts`` (distinct fetch times) is counted on the narrow keys alone and
+    joined back on url; both sides are already partitioned by url.  ``body`` is
+    kept only when the latest status is 2xx.
     """
-    latest = crawl.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "status", "content_type", "body")).alias("r"),
-        F.count_distinct("fetched_at").alias("attempts"),
-    )
-    return latest.select(
+    latest = crawl.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "content_type", "body")).alias("r"))
+    attempts = (crawl.select("url", "fetched_at").groupBy("url")
+                .agg(F.count_distinct("fetched_at").cast("bigint").alias("attempts")))
+    return latest.join(attempts, "url").select(
         "url",
         F.col("r.fetched_at").alias("fetched_at"),
         F.col("r.status").alias("status"),
         F.col("r.content_type").alias("content_type"),
         F.when(is_success(F.col("r.status")), F.col("r.body")).alias("body"),
-        F.col("attempts").cast("bigint").alias("attempts"),
+        "attempts",
     )
 
 

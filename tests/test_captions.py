@@ -66,3 +66,10 @@ def test_identifier_that_looks_like_text(spark):
     text = "WEBVTT\n\nintro\n00:00:00.000 --> 00:00:01.000\nhello\n\nNOTE 00:00 is not a cue\n"
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(parse_cues(F.col("v")).alias("c")).first().c == ["hello"]
+
+
+def test_load_checked_rejects_wrong_types(spark, tmp_path):
+    from scribeflow.sources.tables import SCHEMAS, SchemaMismatch, check_schema
+    df = spark.createDataFrame([(1, "x")], "ingest_seq int, video_id string")
+    with pytest.raises(SchemaMismatch):
+        check_schema(df, SCHEMAS["legacy_transcripts"], "legacy_transcripts")
