@@ -172,3 +172,24 @@ def orphan_ingested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.groupBy("video_id").agg(F.count("*").alias("n_entries"),
                                            F.min("ingested_at").alias("first_ingested_at"))
 
+
+
+def speaker_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog section: how its videos' speakers were attributed.
+
+    by_lookup: the section names the speaker; by_alias: an 'evaluate' section
+    whose title matched an alias; unresolved: an 'evaluate' section without a
+    match; unknown_section: the section is mapped to 'unknown'.  Shows where the
+    alias list or the section lookup needs attention.
+    """
+    a = Archive(spark, data_dir)
+    lookup = a.catalog_rules().lookup.select(F.col("section").alias("__s"), F.col("speaker").alias("__label"))
+    cat = catalog_plan(spark, data_dir)
+    joined = cat.join(small_side(lookup), F.col("section") == F.col("__s"), "inner")
+    label = F.col("__label")
+    return joined.groupBy("section").agg(
+        F.count("*").alias("n_videos"),
+        F.count_if((label != "evaluate") & (label != "unknown")).alias("by_lookup"),
+        F.count_if((label == "evaluate") & (F.col("speaker") != "unknown")).alias("by_alias"),
+        F.count_if((label == "evaluate") & (F.col("speaker") == "unknown")).alias("unresolved"),
+        F.count_if(label == "unknown").alias("unknown_section"))

@@ -267,6 +267,14 @@ FROM catalog
 WHERE length(section) < 3 OR length(title) < 3 OR length(speaker) < 3
    OR NOT regexp_full_match(video_url, 'https://media\\.example\\.org/watch\\?id=[0-9]+')"""
 
+SPEAKER_ATTRIBUTION_SUMMARY = _CATALOG + """
+SELECT c.section, count(*) AS n_videos,
+       count(*) FILTER (WHERE ss.speaker NOT IN ('evaluate', 'unknown')) AS by_lookup,
+       count(*) FILTER (WHERE ss.speaker = 'evaluate' AND c.speaker != 'unknown') AS by_alias,
+       count(*) FILTER (WHERE ss.speaker = 'evaluate' AND c.speaker = 'unknown') AS unresolved,
+       count(*) FILTER (WHERE ss.speaker = 'unknown') AS unknown_section
+FROM catalog c JOIN section_speakers ss ON ss.section = c.section GROUP BY c.section"""
+
 BACKFILL_CATALOG_BY_DAY = "WITH RECURSIVE " + _REWRITES + f""",
 keyed AS (
   SELECT l.listing_id, l.pos, l.scraped_at::DATE AS scrape_day, sm.val AS section, {_VIDEO_ID} AS video_id
@@ -440,6 +448,7 @@ def reference_sql() -> dict[str, str]:
         "validate_catalog_contract": VALIDATE_CATALOG_CONTRACT,
         "quarantine_catalog_violations": QUARANTINE_CATALOG_VIOLATIONS,
         "backfill_catalog_by_day": BACKFILL_CATALOG_BY_DAY,
+        "speaker_attribution_summary": SPEAKER_ATTRIBUTION_SUMMARY,
         "derive_media_urls_first": DERIVE_MEDIA_URLS_FIRST,
         "derive_media_urls_suffix": DERIVE_MEDIA_URLS_SUFFIX,
         "filter_media_urls": FILTER_MEDIA_URLS,
