@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scribeflow.config import CHUNK_OVERLAP, CHUNK_SIZE
 from scribeflow.operators.chunking import explode_word_chunks
 from scribeflow.operators.contracts import CHUNK_CONTRACT
+from scribeflow.operators.evaluation import spread
 
 CHUNK_COLUMNS = CHUNK_CONTRACT.names()
 PARENT_COLUMNS = ["video_id", "section", "speaker", "title", "video_url", "mp4_url"]
@@ -23,9 +24,12 @@ def build_word_chunks(transcripts: DataFrame, size: int = CHUNK_SIZE,
     """Word-window chunks of every transcript, with metadata and chunk_id.
 
     Only the parent columns and the transcript are read: the captions and
-    the derived URLs are pruned before the windows are cut.  Duplicate chunk
-    texts are kept (the contract check reports them).
+    the derived URLs are pruned before the windows are cut (and before a
+    narrowly split input is spread).  Duplicate chunk texts are kept (the
+    contract check reports them).
     """
-    exploded = explode_word_chunks(transcripts, "transcript", PARENT_COLUMNS + list(extra), size, overlap)
+    keep = PARENT_COLUMNS + list(extra)
+    narrow = spread(transcripts.select(*dict.fromkeys([*keep, "transcript"])))
+    exploded = explode_word_chunks(narrow, "transcript", keep, size, overlap)
     return exploded.withColumn("chunk_id", chunk_key(F.col("video_id"), F.col("chunk_number"))) \
                    .select(*CHUNK_COLUMNS, *extra)

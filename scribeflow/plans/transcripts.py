@@ -25,7 +25,7 @@ from scribeflow.functions.hashing import digest, fingerprint
 from scribeflow.functions.urls import derive_media_urls, media_url_ok
 from scribeflow.operators.contracts import TRANSCRIPT_CONTRACT
 from scribeflow.operators.dedup import keep_first, rank_within
-from scribeflow.operators.evaluation import evaluate_once
+from scribeflow.operators.evaluation import evaluate_once, spread
 
 TRANSCRIPT_COLUMNS = TRANSCRIPT_CONTRACT.names()
 
@@ -96,8 +96,10 @@ def build_transcripts(df: DataFrame, row_key: str, order_by: Sequence[str],
 
     ``row_key`` must be unique per input row; ``order_by`` (a total order) picks
     the survivor of each media URL and each transcript text, and ``row_key``
-    picks the survivor of each video when ``one_per_video``.
+    picks the survivor of each video when ``one_per_video``.  Caption files
+    are parsed in both branches, so a narrowly split input is spread first.
     """
+    df = spread(df)
     keys = surviving_keys(df, row_key, order_by, one_per_video)
     return finish(df.join(keys, row_key, "left_semi"))
 
@@ -105,7 +107,7 @@ def build_transcripts(df: DataFrame, row_key: str, order_by: Sequence[str],
 def transcript_outcomes(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
     """Every row's fate: 'duplicate_id', 'bad_media_url', 'placeholder', 'too_short',
     'duplicate_media', 'duplicate_content' (first that applies) or 'kept'."""
-    rows = rank_within(narrow_rows(df, row_key, order_by), ["video_id"], [row_key], "__r_id")
+    rows = rank_within(narrow_rows(spread(df), row_key, order_by), ["video_id"], [row_key], "__r_id")
     early = (F.when(F.col("__r_id") > 1, "duplicate_id")
              .when(~F.col("__urls_ok"), "bad_media_url")
              .when(F.col("__placeholder"), "placeholder")
