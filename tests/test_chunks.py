@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from scribeflow.operators.chunking import explode_word_chunks, word_window_array
-from scribeflow.operators.subword import chunk_spans, chunk_with, default_tokenizer_path, load_tokenizer
+from scribeflow.operators.subword import (boundary_strengths, chunk_spans, chunk_with, default_tokenizer_path,
+                                          load_tokenizer)
 
 
 def test_golden_word_windows(spark):
@@ -80,5 +81,29 @@ def test_subword_prefers_paragraphs(tokenizer):
     assert all(c["chunk"].endswith(".") for c in chunks[:-1])
 
 
+def _strength_brute(text, offsets, i):
+    gap = text[offsets[i - 1][1]:offsets[i][0]]
+    if not gap:
+        return 0
+    line_ends = gap.replace("\r\n", "\n").replace("\r", "\n").count("\n")
+    if line_ends >= 2:
+        return 4
+    if line_ends == 1:
+        return 3
+    if offsets[i - 1][1] > 0 and text[offsets[i - 1][1] - 1] in ".!?":
+        return 2
+    return 1 if gap.isspace() else 0
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["ab", "Ça", "!", ".", "?", ",", " ", "\t", "\n", "\r", "\r\n", "\u3000", "\u00a0",
+                                 "\u2028", "x\u0301", "7", "'s", "\U0001F600"]), max_size=60).map("".join))
+def test_boundary_strengths_match_scalar_rule(tokenizer, text):
+    offsets = tokenizer.encode(text, add_special_tokens=False).offsets
+    got = boundary_strengths(text, offsets).tolist()
+    assert len(got) == len(offsets) + 1 and got[0] == 0 and got[-1] == 0
+    assert got[1:len(offsets)] == [_strength_brute(text, offsets, i) for i in range(1, len(offsets))]
+
+
 def test_tokenizer_file_exists():
     assert os.path.exists(default_tokenizer_path())
