@@ -26,14 +26,31 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(packed))
 
 
+def _shuffles(plan) -> bool:
+    """Whether a physical plan (a JVM object) holds an exchange.
+
+    An adaptive plan is a leaf wrapping its stages; Spark plans it only for
+    queries with exchanges or subqueries, so its presence is enough.
+    """
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or "Exchange" in name:
+        return True
+    children = plan.children()
+    return any(_shuffles(children.apply(i)) for i in range(children.size()))
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least ``min_partitions`` tasks.
 
     A small Parquet file is often one row group and so one task.  Only then is
     the input spread round-robin over the cluster's default parallelism; an
     input already split into at least that many partitions is left alone, so
-    at scale this adds no shuffle.
+    at scale this adds no shuffle.  The output of a shuffle is left alone too:
+    adaptive execution already sizes its partitions for the cluster, and
+    counting them would run the shuffle an extra time.
     """
+    if _shuffles(df._jdf.queryExecution().executedPlan()):
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
