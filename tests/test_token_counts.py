@@ -1,13 +1,15 @@
 """Job outputs checked row by row against a direct computation in Python."""
 
 import os
+from collections import defaultdict
 
 import xxhash
 
 from scribeflow.jobs.captions import fingerprint_transcripts
 from scribeflow.jobs.chunks import legacy_chunks
-from scribeflow.jobs.tokens import count_chunk_tokens_subword
-from scribeflow.operators.subword import default_tokenizer_path, load_tokenizer
+from scribeflow.jobs.tokens import chunks_subword_from_transcripts, count_chunk_tokens_subword
+from scribeflow.jobs.transcripts import legacy_transcripts
+from scribeflow.operators.subword import chunk_with, default_tokenizer_path, load_tokenizer
 
 
 def test_subword_counts_match_tokenizer(spark, small_dir):
@@ -27,3 +29,18 @@ def test_fingerprint_is_xxhash64_of_utf8(spark, data_root):
     for r in rows:
         unsigned = xxhash.xxh64_intdigest(r.transcript.encode("utf-8"), seed=42)
         assert r.transcript_hash == unsigned - (1 << 64 if unsigned >= 1 << 63 else 0)
+
+
+def test_subword_chunk_rows_follow_each_transcript(spark, small_dir):
+    tok = load_tokenizer(default_tokenizer_path())
+    texts = {r.video_id: r.transcript for r in legacy_transcripts(spark, small_dir).collect()}
+    rows = defaultdict(list)
+    for r in chunks_subword_from_transcripts(spark, small_dir).collect():
+        rows[r.video_id].append(r)
+    assert texts and rows
+    for vid, text in texts.items():
+        expected = chunk_with(tok, text)
+        got = sorted(rows.get(vid, []), key=lambda r: r.chunk_number)
+        assert [(r.chunk, r.token_count) for r in got] == [(c["chunk"], c["token_count"]) for c in expected]
+        assert [r.chunk_number for r in got] == list(range(1, len(expected) + 1))
+        assert all(r.chunks_count == len(expected) and r.chunk_id == f"{vid}_{r.chunk_number}" for r in got)
