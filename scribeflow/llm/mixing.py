@@ -67,7 +67,9 @@ def mix(docs: DataFrame, source: str = "source", max_repeats: float = 2.0, targe
     added = ["n_tokens", "weight", "reading", "block", "place"]
     docs = docs.drop(*added)
     names = docs.columns
-    rows = docs.select(F.struct(*names).alias("row"), F.struct(source).alias("of"), word_count(F.col("text")).alias("n_tokens"),
+    # numbered columns can't clash with those added below, and unused ones are not shuffled
+    numbered = [F.col(n).alias(f"column {i}") for i, n in enumerate(names)]
+    rows = docs.select(*numbered, F.struct(source).alias("of"), word_count(F.col("text")).alias("n_tokens"),
                        F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash"))
     shares = stored(rows.groupBy("of").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")), "shares")
     exponent = find_exponent(shares, max_repeats, target_entropy)
@@ -89,6 +91,6 @@ def mix(docs: DataFrame, source: str = "source", max_repeats: float = 2.0, targe
     progress = (F.col("reading") + tokens_before / F.col("tokens")) / F.col("repeats")
     return (read.join(slices, ["of", "reading", "slice"]).withColumn("place", progress * n_blocks)
             .where(F.col("place") < n_blocks)
-            .select(*[F.col("row").getField(n).alias(n) for n in names], "n_tokens",
+            .select(*[F.col(f"column {i}").alias(n) for i, n in enumerate(names)], "n_tokens",
                     (F.col("tokens") * F.col("repeats") / F.lit(total)).alias("weight"), "reading",
                     F.floor("place").alias("block"), "place"))
