@@ -109,8 +109,9 @@ class Restorer:
         return EDGES.sub("", piece)
 
     def spaced(self, text: str) -> list[str]:
-        """Words written with spaces between their letters."""
-        return [self.restore(hit.replace(" ", "").lower()) for hit in SPACED.findall(text)]
+        """Words written with spaces between their letters; the first may be a word of its own."""
+        runs = [hit.replace(" ", "").lower() for hit in SPACED.findall(text)]
+        return [self.restore(word) for run in runs for word in (run, run[1:])]
 
 
 def word_parts(words: set[str]) -> set[str]:
@@ -206,7 +207,8 @@ def learn(labelled: DataFrame, triples: np.ndarray) -> dict[str, float]:
                 seen[toxic].update(tool.parts(text))
                 seen[toxic][""] += 1        # the number of documents
         parts = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"part": parts, "clean": [seen[0][p] for p in parts], "toxic": [seen[1][p] for p in parts]})
+        if parts:
+            yield pd.DataFrame({"part": parts, "clean": [seen[0][p] for p in parts], "toxic": [seen[1][p] for p in parts]})
 
     counts = stored(labelled.select("text", "toxic").mapInPandas(count, "part string, clean bigint, toxic bigint")
                     .groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxic_parts")
