@@ -36,7 +36,3 @@ MIN_CONTENT_CHARS = 5
 
 # A transcript that is only this placeholder is not content.
 PLACEHOLDER_TRANSCRIPTS = (".",)
-
-# Upper bound on rows of a rule or lookup table that may be collected to the
-# driver or broadcast to every task.
-MAX_RULE_ROWS = 100_000

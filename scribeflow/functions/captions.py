@@ -26,6 +26,9 @@ def let(value: Column, body) -> Column:
 # A cue timing line: 'start --> end' with optional hours and optional settings.
 TIMING = r"^\s*(?:[0-9]+:)?[0-9]{2}:[0-9]{2}\.[0-9]{3}\s*-->\s*(?:[0-9]+:)?[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 
+# First line of a block that is never a cue, whatever its next lines look like.
+NOT_A_CUE = r"^(?:NOTE|STYLE|REGION)(?:[ \t]|\z)"
+
 
 def parse_cues(vtt: Column) -> Column:
     """Cue texts in file order; null unless the first line starts with 'WEBVTT'.
@@ -37,14 +40,16 @@ def parse_cues(vtt: Column) -> Column:
 
 
 def _cues_of_normalized(norm: Column) -> Column:
-    trimmed = F.regexp_replace(norm, "(\n[ \t]*)+\\z", "")
-    blocks = F.split(trimmed, "\n(?:[ \t]*\n)+")
+    # one character class per run of blank lines: a repeated group would recurse once a line
+    even = F.regexp_replace(norm, "\n[ \t\n]*\n", "\n\n")
+    blocks = F.split(F.regexp_replace(even, "\n[ \t\n]*\\z", ""), "\n\n")
 
     def block_lines(b: Column) -> Column:
         return F.split(b, "\n")
 
     def timing_at(lines: Column) -> Column:
-        return (F.when(F.get(lines, 0).rlike(TIMING), F.lit(0))
+        return (F.when(F.get(lines, 0).rlike(NOT_A_CUE), F.lit(-1))
+                .when(F.get(lines, 0).rlike(TIMING), F.lit(0))
                 .when(F.coalesce(F.get(lines, 1).rlike(TIMING), F.lit(False)), F.lit(1))
                 .otherwise(F.lit(-1)))
 

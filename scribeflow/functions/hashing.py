@@ -6,19 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fingerprint(col: Column, algo: str = "xxhash64") -> Column:
-    """A 64-bit fingerprint of the exact text; null for null text.
-
-    'xxhash64' is Spark's native hash; 'sha256' takes the first 63 bits of a
-    SHA-256 digest, for corpora large enough that 64-bit collisions matter.
-    """
-    if algo == "xxhash64":
-        h = F.xxhash64(col)
-    elif algo == "sha256":
-        h = F.conv(F.substring(F.sha2(col, 256), 1, 15), 16, 10).cast("bigint")
-    else:
-        raise ValueError(f"unknown algo {algo!r}")
-    return F.when(col.isNotNull(), h)
+def fingerprint(col: Column) -> Column:
+    """A 64-bit fingerprint of the exact text; null for null text."""
+    return F.when(col.isNotNull(), F.xxhash64(col))
 
 
 def digest(col: Column) -> Column:

@@ -10,7 +10,6 @@ from scribeflow.jobs.common import Archive, JobOutput
 from scribeflow.operators import catalog as ops
 from scribeflow.operators.contracts import (CATALOG_CONTRACT, first_failed_rule, spec_of, validate)
 from scribeflow.plans.catalog import build_catalog, catalog_outcomes
-from scribeflow.sources.rules import small_side
 
 LINK_KEY = ["listing_id", "pos"]
 
@@ -132,7 +131,7 @@ def unmatched_sections_report(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = ops.apply_rewrites(kept.withColumn("title", F.lit(None).cast("string")), rules.rewrites)
     kept = kept.where(F.col("video_id").isNotNull())
     keys = rules.lookup.select(F.col("section").alias("__s")).distinct()
-    missing = kept.join(small_side(keys), F.col("section") == F.col("__s"), "left_anti")
+    missing = kept.join(keys, F.col("section") == F.col("__s"), "left_anti")
     return missing.groupBy("section").agg(
         F.sort_array(F.collect_set("raw_section")).alias("raw_sections"),
         F.count("*").alias("n_records"),
@@ -185,7 +184,7 @@ def speaker_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame
     a = Archive(spark, data_dir)
     lookup = a.catalog_rules().lookup.select(F.col("section").alias("__s"), F.col("speaker").alias("__label"))
     cat = catalog_plan(spark, data_dir)
-    joined = cat.join(small_side(lookup), F.col("section") == F.col("__s"), "inner")
+    joined = cat.join(lookup, F.col("section") == F.col("__s"), "inner")
     label = F.col("__label")
     return joined.groupBy("section").agg(
         F.count("*").alias("n_videos"),

@@ -6,6 +6,7 @@ the order that fixes the result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from scribeflow.config import PAGE_PREFIX
 from scribeflow.functions.text import rewrite_chain
 from scribeflow.functions.urls import canonical_page_url, video_id_from_href
 from scribeflow.operators.dedup import keep_first
-from scribeflow.sources.rules import RewriteRules, small_side
+from scribeflow.sources.rules import RewriteRules
 
 
 def drop_blocked(links: DataFrame, blocked: DataFrame, col: str = "section") -> DataFrame:
@@ -26,7 +27,7 @@ def drop_blocked(links: DataFrame, blocked: DataFrame, col: str = "section") ->
     """
     values = blocked.select(F.col("section").alias("__blocked")).where(F.col("__blocked").isNotNull())
     kept = links.where(F.col(col).isNotNull())
-    return kept.join(small_side(values), F.col(col) == F.col("__blocked"), "left_anti")
+    return kept.join(values, F.col(col) == F.col("__blocked"), "left_anti")
 
 
 def apply_rewrites(links: DataFrame, rules: RewriteRules, section_col: str = "section",
@@ -65,23 +66,23 @@ def canonicalize(df: DataFrame, prefix: str = PAGE_PREFIX) -> DataFrame:
 def attach_speaker(df: DataFrame, lookup: DataFrame, section_col: str = "section") -> DataFrame:
     """Inner equi-join of the section to the lookup; unmapped sections vanish.
 
-    The lookup is a bounded rule table and is broadcast, which also keeps the
-    hot sections of the archive away from a skewed shuffle.
+    Spark broadcasts the lookup while its bytes allow, which also keeps the hot
+    sections of the archive away from a skewed shuffle.
     """
     lk = lookup.select(F.col("section").alias("__lk_section"), F.col("speaker").alias("__lk_speaker"))
-    joined = df.join(small_side(lk), F.col(section_col) == F.col("__lk_section"), "inner")
+    joined = df.join(lk, F.col(section_col) == F.col("__lk_section"), "inner")
     return joined.withColumn("speaker", F.col("__lk_speaker")).drop("__lk_section", "__lk_speaker")
 
 
 def first_alias_match(title: Column, aliases: Sequence[tuple[str, str]]) -> Column:
     """Speaker of the first alias, in list order, that occurs anywhere in the title.
 
-    A chain of case-sensitive substring tests; null when none occurs.
+    Case-sensitive; null when none occurs.  The list enters the plan as one constant
+    array, so its length does not deepen the expression.
     """
-    out = F.lit(None).cast("string")
-    for alias, speaker in reversed(aliases):
-        out = F.when(title.contains(alias), F.lit(speaker)).otherwise(out)
-    return out
+    listed = F.from_json(F.lit(json.dumps([{"alias": a, "speaker": s} for a, s in aliases])),
+                         "array<struct<alias:string,speaker:string>>")
+    return F.get(F.filter(listed, lambda a: title.contains(a["alias"])), 0)["speaker"]
 
 
 def resolve_speakers(df: DataFrame, aliases: Sequence[tuple[str, str]], evaluate: str = "evaluate",

@@ -1,8 +1,8 @@
 """Gibberish flags for chunks, from native text measures.
 
 A chunk is flagged when too little of it is letters, too few of its words
-carry a vowel, its words are implausibly long, one character repeats in a long
-run, or a long chunk keeps repeating the same few words.  Each measure is a
+in Latin script carry a vowel, its words are implausibly long, one letter or digit
+repeats in a long run, or a long chunk keeps repeating the same few words.  Each measure is a
 JVM expression, so the check runs inside the scan's code-generated stage.
 """
 
@@ -37,7 +37,7 @@ def gibberish_flags(df: DataFrame, text_col: str = "chunk", rules: GibberishRule
                            __non_space=F.length(F.regexp_replace(text, f"{WS}+", "")),
                            __letters=F.length(F.regexp_replace(text, r"[^\p{L}]+", "")))
     n_words = F.size("__w")
-    vowel_words = F.size(F.filter("__w", lambda w: F.lower(w).rlike(f"[{VOWELS}]")))
+    vowel_words = F.size(F.filter("__w", lambda w: F.lower(w).rlike(f"[{VOWELS}]") | ~w.rlike(r"\p{IsLatin}")))
     def ratio(a: Column, b: Column) -> Column:
         return F.when(b > 0, a / b)
 
@@ -45,7 +45,7 @@ def gibberish_flags(df: DataFrame, text_col: str = "chunk", rules: GibberishRule
     vowel_ratio = ratio(vowel_words, n_words)
     distinct_ratio = ratio(F.size(F.array_distinct("__w")), n_words)
     mean_len = ratio(F.col("__letters"), n_words)
-    long_run = text.rlike(f"(.)\\1{{{rules.max_char_run - 1},}}")
+    long_run = text.rlike(f"([\\p{{L}}\\p{{N}}])\\1{{{rules.max_char_run - 1},}}")
     reason = (F.when(F.coalesce(letter_ratio, F.lit(0.0)) < rules.min_letter_ratio, "few_letters")
               .when(F.coalesce(vowel_ratio, F.lit(0.0)) < rules.min_vowel_word_ratio, "few_vowels")
               .when(mean_len > rules.max_mean_word_length, "long_words")

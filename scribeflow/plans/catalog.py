@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scribeflow.operators import catalog as ops
 from scribeflow.operators.contracts import CATALOG_CONTRACT
 from scribeflow.operators.dedup import rank_within
-from scribeflow.sources.rules import (RewriteRules, load_aliases, load_rewrite_rules, small_side)
+from scribeflow.sources.rules import RewriteRules, load_aliases, load_rewrite_rules
 
 CATALOG_COLUMNS = CATALOG_CONTRACT.names()
 
@@ -73,7 +73,7 @@ def catalog_outcomes(links: DataFrame, rules: CatalogRules, known: DataFrame,
     key = list(order_by)
     distinct = links.select(*key, "section", "title", "video_url").dropDuplicates(key)
     blocked = rules.blocked.select(F.col("section").alias("__b")).where(F.col("__b").isNotNull()).distinct()
-    flagged = (distinct.join(small_side(blocked), F.col("section") == F.col("__b"), "left")
+    flagged = (distinct.join(blocked, F.col("section") == F.col("__b"), "left")
                .withColumn("__blocked", F.col("__b").isNotNull()).drop("__b"))
     rewritten = ops.add_video_id(ops.apply_rewrites(flagged, rules.rewrites))
     candidate = F.col("section").isNotNull() & ~F.col("__blocked") & F.col("video_id").isNotNull()
@@ -83,7 +83,7 @@ def catalog_outcomes(links: DataFrame, rules: CatalogRules, known: DataFrame,
     ids = known.select(F.col("video_id").alias("__k")).where(F.col("__k").isNotNull()).distinct()
     lookup = rules.lookup.select(F.col("section").alias("__s")).distinct()
     joined = (ranked.join(ids, F.col("video_id") == F.col("__k"), "left")
-                    .join(small_side(lookup), F.col("section") == F.col("__s"), "left"))
+                    .join(lookup, F.col("section") == F.col("__s"), "left"))
     outcome = (F.when(F.col("section").isNull(), "null_section")
                .when(F.col("__blocked"), "blocked")
                .when(F.col("video_id").isNull(), "null_id")

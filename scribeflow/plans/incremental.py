@@ -56,7 +56,7 @@ def merge_latest(table: FolderTable, fetch_log: FolderTable, rows: DataFrame,
     from scribeflow.sources.crawl import latest_responses
 
     fetch_log.append(rows.select("url", "fetched_at").distinct(), token)
-    arriving = latest_responses(rows).drop("attempts")
+    arriving = latest_responses(rows)
     touched = arriving.select(F.col("url").alias("__u"))
     counts = (fetch_log.read().join(touched, F.col("url") == F.col("__u"), "left_semi")
               .groupBy("url").agg(F.count_distinct("fetched_at").cast("bigint").alias("attempts")))

@@ -11,29 +11,37 @@ def is_success(status) -> F.Column:
 
 
 def latest_responses(crawl: DataFrame) -> DataFrame:
-    """One row per URL: its latest fetch (largest fetched_at) and the attempt count.
+    """One row per URL: its latest fetch (largest fetched_at).
 
     Rows equal in (url, fetched_at) are copies, so the maximum of a struct led
     by fetched_at picks the latest response deterministically.  That
     aggregation is partial before its shuffle, so a URL fetched very often is
     reduced on the map side, and the response bodies cross the network once.
-    ``attempts`` (distinct fetch times) is counted on the narrow keys alone and
-    joined back on url; both sides are already partitioned by url.  ``body`` is
-    kept only when the latest status is 2xx.
+    ``body`` is kept only when the latest status is 2xx.
     """
     latest = crawl.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "content_type", "body")).alias("r"))
-    attempts = (crawl.select("url", "fetched_at").groupBy("url")
-                .agg(F.count_distinct("fetched_at").cast("bigint").alias("attempts")))
-    return latest.join(attempts, "url").select(
+    return latest.select(
         "url",
         F.col("r.fetched_at").alias("fetched_at"),
         F.col("r.status").alias("status"),
         F.col("r.content_type").alias("content_type"),
         F.when(is_success(F.col("r.status")), F.col("r.body")).alias("body"),
-        "attempts",
     )
 
 
+def with_attempts(latest: DataFrame, crawl: DataFrame) -> DataFrame:
+    """Add ``attempts``, the number of distinct fetch times of each URL, counted on narrow keys."""
+    attempts = (crawl.select("url", "fetched_at").groupBy("url")
+                .agg(F.count_distinct("fetched_at").cast("bigint").alias("attempts")))
+    return latest.join(attempts, "url")
+
+
+def responses_for(urls: DataFrame, crawl: DataFrame, url_col: str) -> DataFrame:
+    """The latest responses of the URLs in ``url_col`` alone; other bodies are not shuffled."""
+    wanted = urls.select(F.col(url_col).alias("url")).where("url is not null").distinct()
+    return latest_responses(crawl.join(wanted, "url", "left_semi"))
+
+
 def fetch_bodies(df: DataFrame, url_col: str, latest: DataFrame, prefix: str) -> DataFrame:
     """Left-join each row's URL to its latest response, adding ``<prefix>_status``
     and ``<prefix>_body`` (null unless 2xx).  No row is removed or repeated."""

@@ -1,35 +1,10 @@
-"""Rule and lookup tables: loaded with a size check before any driver use or broadcast."""
+"""Rewrite rules and speaker aliases as ordered lists."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from scribeflow.config import MAX_RULE_ROWS
-
-
-class RuleTableTooLarge(ValueError):
-    """A rule table is larger than the bound that allows collecting or broadcasting it."""
-
-
-def bounded_rows(df: DataFrame, max_rows: int = MAX_RULE_ROWS, what: str = "rule table") -> list:
-    """Collect a small table after proving its size; fails beyond ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise RuleTableTooLarge(f"{what} has more than {max_rows} rows")
-    return rows
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_RULE_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to AQE.
-
-    The count runs on the small table only; beyond the bound the join stays a
-    shuffle join that AQE may still convert from run-time statistics.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 @dataclass(frozen=True)
@@ -42,8 +17,7 @@ class RewriteRules:
 
 def load_rewrite_rules(rules: DataFrame) -> RewriteRules:
     """Rules by target, ordered by priority (then rule_id)."""
-    rows = bounded_rows(rules.select("target", "priority", "rule_id", "pattern", "replacement"),
-                        what="rewrite_rules")
+    rows = rules.select("target", "priority", "rule_id", "pattern", "replacement").collect()
     rows = sorted(rows, key=lambda r: (r.target, r.priority, r.rule_id))
     by_target = {"section": [], "title": []}
     for r in rows:
@@ -54,5 +28,5 @@ def load_rewrite_rules(rules: DataFrame) -> RewriteRules:
 
 def load_aliases(aliases: DataFrame) -> tuple[tuple[str, str], ...]:
     """(alias, speaker) pairs in priority order, lowest priority number first."""
-    rows = bounded_rows(aliases.select("priority", "alias", "speaker"), what="speaker_aliases")
+    rows = aliases.select("priority", "alias", "speaker").collect()
     return tuple((r.alias, r.speaker) for r in sorted(rows, key=lambda r: r.priority))
