@@ -82,17 +82,22 @@ def _words(text: str) -> str:
     return f"list_filter(string_split_regex(coalesce({text}, ''), '{_WS}+'), lambda w: w != '')"
 
 
-_CHUNKS = _TRANSCRIPTS + f""",
-tw AS (SELECT video_id, section, speaker, title, video_url, mp4_url,
-              {_words('transcript')} AS w FROM transcripts),
+def _chunks_of(transcripts: str, more: str = "") -> str:
+    """Word chunks of a transcript table, which may carry ``more`` columns."""
+    return f""",
+tw AS (SELECT video_id, section, speaker, title, video_url, mp4_url{more},
+              {_words('transcript')} AS w FROM {transcripts}),
 tc AS (SELECT *, len(w) AS n, {_windows('w')} AS cs FROM tw),
 ex AS (SELECT *, unnest(range(0, len(cs))) AS p FROM tc),
 chunks AS (
   SELECT video_id, section, speaker, title, video_url, mp4_url,
          video_id::VARCHAR || '_' || (p + 1)::VARCHAR AS chunk_id, (p + 1)::BIGINT AS chunk_number,
-         len(cs)::BIGINT AS chunks_count, least(256, n - p * 226)::BIGINT AS token_count, cs[p + 1] AS chunk
+         len(cs)::BIGINT AS chunks_count, least(256, n - p * 226)::BIGINT AS token_count, cs[p + 1] AS chunk{more}
   FROM ex)"""
 
+
+_CHUNKS = _TRANSCRIPTS + _chunks_of("transcripts")
+
 _CHUNK_COLS = ("video_id, section, speaker, title, video_url, mp4_url, chunk_id, chunk_number, "
                "chunks_count, token_count, chunk")
 
@@ -425,6 +430,29 @@ WITH latest AS (SELECT * FROM crawl_responses WHERE NOT starts_with(url, '{_PAGE
 SELECT url, fetched_at, content_type, length(body)::BIGINT AS body_chars FROM latest
 WHERE status BETWEEN 200 AND 299 AND ({_text('body')}) IS NULL"""
 
+REFRESH_CORPUS_FROM_REFETCHES = f"WITH {_TRANSCRIPTS}" + f""",
+latest AS (SELECT * FROM caption_refetches QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1),
+texts AS (SELECT url, {_text('body')} AS new_text FROM latest WHERE status BETWEEN 200 AND 299),
+refreshed AS (SELECT t.* EXCLUDE (transcript), coalesce(n.new_text, t.transcript) AS transcript,
+                     coalesce(n.new_text != t.transcript, false) AS changed
+              FROM transcripts t LEFT JOIN texts n ON n.url = t.vtt_url AND length(n.new_text) > 5),
+distinct_texts AS (SELECT * FROM refreshed QUALIFY row_number() OVER (PARTITION BY transcript ORDER BY video_id) = 1)
+""" + _chunks_of("distinct_texts", ", changed") + f"SELECT {_CHUNK_COLS}, changed FROM chunks"
+
+SEARCH_TRANSCRIPT_CHUNKS = f"WITH {_CHUNKS}" + r""",
+bags AS (SELECT video_id, chunk_number, chunk_id, regexp_extract_all(lower(chunk), '[\p{L}\p{N}]+') AS terms FROM chunks),
+corpus AS (SELECT count(*) AS n_all, avg(len(terms)) AS mean_len FROM bags),
+words AS (SELECT video_id, chunk_number, chunk_id, len(terms) AS l, unnest(terms) AS term FROM bags),
+counts AS (SELECT video_id, chunk_number, chunk_id, l, term, count(*) AS f FROM words GROUP BY ALL),
+spread AS (SELECT term, count(*) AS n FROM counts GROUP BY term),
+asked AS (SELECT DISTINCT query_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}]+')) AS term FROM search_queries),
+scores AS (SELECT query_id, video_id, chunk_number, chunk_id,
+                  sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean_len))) AS score
+           FROM asked JOIN counts USING (term) JOIN spread USING (term), corpus GROUP BY ALL)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, video_id, chunk_number) AS rank,
+       chunk_id, video_id, score
+FROM scores QUALIFY rank <= 10"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs that have one."""
@@ -474,6 +502,8 @@ def reference_sql() -> dict[str, str]:
         "chunk_table_housekeeping": CHUNK_TABLE_HOUSEKEEPING,
         "chunk_documents_words": CHUNK_DOCUMENTS_WORDS,
         "usable_documents_per_source": USABLE_DOCUMENTS_PER_SOURCE,
+        "refresh_corpus_from_refetches": REFRESH_CORPUS_FROM_REFETCHES,
+        "search_transcript_chunks": SEARCH_TRANSCRIPT_CHUNKS,
         "fetch_latest_responses": FETCH_LATEST_RESPONSES,
         "merge_crawl_snapshot": FETCH_LATEST_RESPONSES,
         "failed_fetch_report": FAILED_FETCH_REPORT,

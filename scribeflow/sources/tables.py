@@ -22,6 +22,9 @@ SCHEMAS: dict[str, StructType] = {
                             ("video_url", S), ("scraped_at", TS)),
     "crawl_responses": _schema(("url", S), ("fetched_at", TS), ("status", I), ("content_type", S),
                                ("body", S)),
+    "caption_refetches": _schema(("url", S), ("fetched_at", TS), ("status", I), ("content_type", S),
+                                 ("body", S)),
+    "search_queries": _schema(("query_id", L), ("text", S)),
     "legacy_transcripts": _schema(("ingest_seq", L), ("video_id", L), ("section", S), ("speaker", S),
                                   ("title", S), ("video_url", S), ("mp4_url", S), ("vtt", S)),
     "ingested_videos": _schema(("video_id", L), ("ingested_at", TS)),
