@@ -9,10 +9,10 @@ from scribeflow.functions.captions import captions_to_text, collapse_repeats, pa
 from scribeflow.functions.hashing import digest, fingerprint
 from scribeflow.functions.text import code_points
 from scribeflow.functions.urls import derive_media_urls
-from scribeflow.jobs.common import Archive
+from scribeflow.jobs.common import Archive, JobOutput
 from scribeflow.operators.dedup import keep_first
 from scribeflow.operators.evaluation import evaluate_once, spread
-from scribeflow.plans.transcripts import (transcript_outcomes, urls_ok, usable_content,
+from scribeflow.plans.transcripts import (narrow_rows, transcript_outcomes, urls_ok, usable_content,
                                           with_media_urls)
 
 LEGACY_ORDER = ["video_id", "ingest_seq"]
@@ -101,7 +101,8 @@ def dedup_transcripts_by_content(spark: SparkSession, data_dir: str) -> DataFram
 def transcript_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every legacy row, whether the transcript table keeps it or the step that drops it."""
     df = legacy(spark, data_dir, ["ingest_seq", "video_id", "mp4_url", "vtt"])
-    return transcript_outcomes(df, "ingest_seq", LEGACY_ORDER)
+    rows = JobOutput(spark, "transcript_drop_reasons").store("rows", narrow_rows(df, "ingest_seq", LEGACY_ORDER))
+    return transcript_outcomes(rows, "ingest_seq", LEGACY_ORDER)
 
 
 def media_url_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

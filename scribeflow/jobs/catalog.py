@@ -154,11 +154,15 @@ def cross_listed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.col("n_sections") >= 2)
 
 
-def approx_distinct_videos_per_section(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct video ids per raw section (HyperLogLog++, mergeable partial sketches)."""
+def approx_distinct_videos_per_section(spark: SparkSession, data_dir: str, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct video ids per raw section.
+
+    The sketches are merged across tasks, and count small sections exactly.
+    """
     df = links(spark, data_dir).select("section", video_id_from_href(F.col("video_url")).alias("video_id"))
     return df.groupBy("section").agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("approx_videos"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("video_id", log2_size)), F.lit(0))
+        .cast("double").alias("approx_videos"))
 
 
 def orphan_ingested_ids(spark: SparkSession, data_dir: str) -> DataFrame:

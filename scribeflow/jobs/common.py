@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scribeflow.operators.contracts import Contract, check
+from scribeflow.operators.contracts import Contract, check, enforce
 from scribeflow.plans.catalog import CatalogRules
 from scribeflow.plans.storage import FolderTable
 from scribeflow.session import job_dir
@@ -57,7 +57,7 @@ class JobOutput:
         report = self.store(f"{name}_contract_report", check(stored, contract, "report"))
         bad = report.where(F.coalesce(F.col("n_bad"), F.lit(1)) > 0)
         if on_error == "raise":
-            check(stored, contract, "raise")
+            enforce(report, contract)
         elif bad.limit(1).count():
             log.warning("%s: %s contract violations stored in %s", name, contract.name, self.root)
         return stored

@@ -65,22 +65,33 @@ def chunk_table_housekeeping(spark: SparkSession, data_dir: str, table_name: str
     """Create the chunk table if absent, load the chunks, count them, drop the table.
 
     The table is registered in the session catalog with its files in a fresh
-    folder of the work root; that folder is removed after the drop.
+    folder of the work root; that folder is removed after the drop.  An existing
+    table must be empty, and stays.
     """
     out = JobOutput(spark, "chunk_table_housekeeping")
     name = table_name or f"chunks_{uuid.uuid4().hex[:12]}"
     location = os.path.join(out.root, "chunk_table")
+    existed = spark.catalog.tableExists(name)
+    if existed and not spark.table(name).isEmpty():
+        raise ValueError(f"table {name} holds rows already")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CHUNK_CONTRACT.schema_ddl()}) "
               f"USING parquet LOCATION '{location}'")
     legacy_chunks(spark, data_dir).select(*CHUNK_CONTRACT.names()).write.insertInto(name)
     n = spark.table(name).count()
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if existed:
+        return spark.createDataFrame([(n,)], "chunk_rows bigint")
+    spark.sql(f"DROP TABLE {name}")
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out.root)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return spark.createDataFrame([(n,)], "chunk_rows bigint")
 
 
+def utc_date(time: F.Column) -> F.Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def backfill_catalog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay scrape history by UTC day: each day catalogues only videos not catalogued before.
 
@@ -93,7 +104,7 @@ def backfill_catalog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = Archive(spark, data_dir)
     rules = a.catalog_rules()
-    links = a.table("link_records").withColumn("scrape_day", F.to_date("scraped_at"))
+    links = a.table("link_records").withColumn("scrape_day", utc_date(F.col("scraped_at")))
     keyed = keyed_links(links, rules, [*LINK_KEY, "scrape_day"]).where(F.col("video_id").isNotNull())
     daily = keep_first(keyed, ["video_id", "scrape_day"], LINK_KEY)
     daily = ops.skip_ingested(daily, a.table("ingested_videos", ["video_id"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scribeflow.operators import catalog as ops
 from scribeflow.operators.contracts import CATALOG_CONTRACT
-from scribeflow.operators.dedup import rank_within
+from scribeflow.operators.dedup import keep_first
 from scribeflow.sources.rules import RewriteRules, load_aliases, load_rewrite_rules
 
 CATALOG_COLUMNS = CATALOG_CONTRACT.names()
@@ -68,7 +68,9 @@ def catalog_outcomes(links: DataFrame, rules: CatalogRules, known: DataFrame,
     """For every distinct record: video_id and the step at which the catalog loses it.
 
     outcome is the first of 'null_section', 'blocked', 'null_id',
-    'duplicate_id', 'ingested', 'unmapped_section', else 'kept'.
+    'duplicate_id', 'ingested', 'unmapped_section', else 'kept'.  Each video's winning
+    record is joined back by the record's key, so a video listed very often is not ranked
+    in one task.
     """
     key = list(order_by)
     distinct = links.select(*key, "section", "title", "video_url").dropDuplicates(key)
@@ -77,17 +79,16 @@ def catalog_outcomes(links: DataFrame, rules: CatalogRules, known: DataFrame,
                .withColumn("__blocked", F.col("__b").isNotNull()).drop("__b"))
     rewritten = ops.add_video_id(ops.apply_rewrites(flagged, rules.rewrites))
     candidate = F.col("section").isNotNull() & ~F.col("__blocked") & F.col("video_id").isNotNull()
-    eligible = rank_within(rewritten.where(candidate), ["video_id"], key, "__rank")
-    others = rewritten.where(~candidate).withColumn("__rank", F.lit(None).cast("int"))
-    ranked = eligible.unionByName(others)
+    first = keep_first(rewritten.where(candidate).select(*key, "video_id"), ["video_id"], key)
+    chosen = rewritten.join(first.select(*key, F.lit(True).alias("__first")), key, "left")
     ids = known.select(F.col("video_id").alias("__k")).where(F.col("__k").isNotNull()).distinct()
     lookup = rules.lookup.select(F.col("section").alias("__s")).distinct()
-    joined = (ranked.join(ids, F.col("video_id") == F.col("__k"), "left")
+    joined = (chosen.join(ids, F.col("video_id") == F.col("__k"), "left")
                     .join(lookup, F.col("section") == F.col("__s"), "left"))
     outcome = (F.when(F.col("section").isNull(), "null_section")
                .when(F.col("__blocked"), "blocked")
                .when(F.col("video_id").isNull(), "null_id")
-               .when(F.col("__rank") > 1, "duplicate_id")
+               .when(F.col("__first").isNull(), "duplicate_id")
                .when(F.col("__k").isNotNull(), "ingested")
                .when(F.col("__s").isNull(), "unmapped_section")
                .otherwise("kept"))

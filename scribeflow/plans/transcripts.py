@@ -24,7 +24,7 @@ from scribeflow.functions.captions import captions_to_text
 from scribeflow.functions.hashing import digest, fingerprint
 from scribeflow.functions.urls import derive_media_urls, media_url_ok
 from scribeflow.operators.contracts import TRANSCRIPT_CONTRACT
-from scribeflow.operators.dedup import keep_first, rank_within
+from scribeflow.operators.dedup import keep_first
 from scribeflow.operators.evaluation import evaluate_once, spread
 
 TRANSCRIPT_COLUMNS = TRANSCRIPT_CONTRACT.names()
@@ -104,20 +104,27 @@ def build_transcripts(df: DataFrame, row_key: str, order_by: Sequence[str],
     return finish(df.join(keys, row_key, "left_semi"))
 
 
-def transcript_outcomes(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
+def transcript_outcomes(rows: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
     """Every row's fate: 'duplicate_id', 'bad_media_url', 'placeholder', 'too_short',
-    'duplicate_media', 'duplicate_content' (first that applies) or 'kept'."""
-    rows = rank_within(narrow_rows(spread(df), row_key, order_by), ["video_id"], [row_key], "__r_id")
-    early = (F.when(F.col("__r_id") > 1, "duplicate_id")
-             .when(~F.col("__urls_ok"), "bad_media_url")
-             .when(F.col("__placeholder"), "placeholder")
-             .when(F.col("__no_text") | ~F.col("__long"), "too_short"))
-    rows = rows.withColumn("outcome", early)
-    dropped = rows.where(F.col("outcome").isNotNull())
-    media = rank_within(rows.where(F.col("outcome").isNull()), ["mp4_url"], list(order_by), "__r_media")
-    dup_media = media.where(F.col("__r_media") > 1).withColumn("outcome", F.lit("duplicate_media"))
-    content = rank_within(media.where(F.col("__r_media") == 1), ["__digest"], list(order_by), "__r_text")
-    final = content.withColumn(
-        "outcome", F.when(F.col("__r_text") > 1, "duplicate_content").otherwise("kept"))
-    cols = [row_key, "video_id", "outcome"]
-    return dropped.select(*cols).unionByName(dup_media.select(*cols)).unionByName(final.select(*cols))
+    'duplicate_media', 'duplicate_content' (first that applies) or 'kept'.
+
+    ``rows`` come from ``narrow_rows`` and are best stored, as each choice reads them.  The
+    winners of each choice are joined back by the unique row key, so the rows of a video,
+    media file or text that occurs very often never meet in one task.
+    """
+    usable = F.col("__urls_ok") & ~F.col("__placeholder") & ~F.col("__no_text") & F.col("__long")
+    by_id = keep_first(rows, ["video_id"], [row_key])
+    by_media = keep_first(by_id.where(usable), ["mp4_url"], list(order_by))
+    by_text = keep_first(by_media, ["__digest"], list(order_by))
+    won = (by_id.select(row_key, F.lit(1).alias("__won"))
+           .unionByName(by_media.select(row_key, F.lit(2).alias("__won")))
+           .unionByName(by_text.select(row_key, F.lit(3).alias("__won")))
+           .groupBy(row_key).agg(F.max("__won").alias("__won")))
+    outcome = (F.when(F.col("__won").isNull(), "duplicate_id")
+               .when(~F.col("__urls_ok"), "bad_media_url")
+               .when(F.col("__placeholder"), "placeholder")
+               .when(F.col("__no_text") | ~F.col("__long"), "too_short")
+               .when(F.col("__won") == 1, "duplicate_media")
+               .when(F.col("__won") == 2, "duplicate_content")
+               .otherwise("kept"))
+    return rows.join(won, row_key, "left").select(row_key, "video_id", outcome.alias("outcome"))

@@ -24,7 +24,7 @@ def test_distinct_videos_within_relative_error(spark, data_root, folder):
     got = {r.section: r.approx_videos for r in approx_distinct_videos_per_section(spark, d).collect()}
     assert set(got) == set(exact)
     for section, ids in exact.items():
-        assert abs(got[section] - len(ids)) <= max(1.0, 0.03 * len(ids)), section
+        assert abs(got[section] - len(ids)) <= 0.03 * len(ids), section
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,6 +1,6 @@
 """Transcript table steps on neutral rows with known results."""
 
-from scribeflow.plans.transcripts import build_transcripts, transcript_outcomes
+from scribeflow.plans.transcripts import build_transcripts, narrow_rows, transcript_outcomes
 
 CDN = "https://cdn.example.org"
 # (ingest_seq, video_id, mp4_url, transcript, expected)
@@ -37,7 +37,8 @@ def test_golden_transcripts(spark):
 
 
 def test_outcomes(spark):
-    out = transcript_outcomes(frame(spark), "ingest_seq", ["video_id", "ingest_seq"])
+    order = ["video_id", "ingest_seq"]
+    out = transcript_outcomes(narrow_rows(frame(spark), "ingest_seq", order), "ingest_seq", order)
     assert {r.ingest_seq: r.outcome for r in out.collect()} == {r[0]: r[4] for r in ROWS}
 
 
