@@ -65,6 +65,14 @@ def test_vector_links_equal_brute_force(embeddings):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == want
 
 
+def test_copies_linked_only_through_their_original(spark):
+    x = 0.985 * np.eye(401)[0] + math.sqrt(1 - 0.985 ** 2) * np.eye(401)     # two copies have a cosine of 0.97
+    x[0] = np.eye(401)[0]
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicates(df).collect()}
+    assert found == {0: (400, 0)} | {i: (1, 0) for i in range(1, 401)}
+
+
 def test_document_links_equal_brute_force(spark):
     pick = random.Random(2)
     texts = []
