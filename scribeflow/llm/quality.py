@@ -7,7 +7,7 @@ layer scores the weighted sum.  Attention and scoring are learned together from
 documents' labels (attention-based multiple-instance learning).
 
 A passage's vector holds the shares of each kind of character, and how much of
-the passage the document says again later, which shows lists, tables, shouting,
+the passage the document soon says again, which shows lists, tables, shouting,
 strings of symbols and endless repetition in any language.
 """
 
@@ -25,6 +25,7 @@ from scribeflow.llm.tables import sampled_labels
 
 PASSAGE = 1000      # bytes
 GRAM = 8            # bytes; a stretch this long that comes again counts as repeated
+REACH = 4000        # bytes; within this distance, as any long text says common words again at some point
 HIDDEN = 12
 
 #: One kind for each ASCII sign, then lower case, upper case, digits, white space and other letters.
@@ -40,9 +41,6 @@ WIDTH = N_KINDS + 2
 class PassageEncoder:
     """Turns a text into one vector per passage."""
 
-    def __init__(self) -> None:
-        self.last_seen = np.zeros(1 << 16, dtype=np.int64)
-
     def encode(self, text: str | None) -> np.ndarray:
         raw = np.frombuffer((text or "").encode(), dtype=np.uint8)
         n = max(1, round(len(raw) / PASSAGE))
@@ -56,10 +54,9 @@ class PassageEncoder:
         out[:, :N_KINDS] = np.sqrt(kinds / size[:, None])
         if len(raw) >= GRAM:
             grams = np.ndarray(len(raw) - GRAM + 1, dtype="<u8", buffer=raw, strides=(1,))
-            slot = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
-            at = np.arange(len(slot))
-            self.last_seen[slot] = at       # the last of equal stretches stays
-            out[:, N_KINDS] = np.bincount(passage[:len(slot)], self.last_seen[slot] != at, n) / size
+            order = np.argsort(grams, kind="stable")        # equal stretches together, each before its next one
+            again = (grams[order[1:]] == grams[order[:-1]]) & (np.diff(order) <= REACH)
+            out[:, N_KINDS] = np.bincount(passage[order[:-1][again]], minlength=n) / size
         return out
 
 

@@ -93,6 +93,18 @@ def test_quality_on_held_out_documents(spark):
     assert all((scores[i] >= 0.3) == (i % 4 != 0) for i in range(200, 400))
 
 
+def test_long_clean_text_scores_like_its_passages(spark):
+    docs, labels = labelled(spark, lambda t: " ".join(t.split()[:6] * 10), "quality", 0)
+    pick = random.Random(5)
+    long = " ".join("".join(pick.choices("aeiostrnl", k=pick.randint(3, 7))) for _ in range(170_000))
+    more = [long, *(long[i:i + 1000] for i in range(0, len(long), 50_000))]
+    docs = docs.union(spark.createDataFrame(rows(more), SCHEMA).withColumn("doc_id", F.col("doc_id") + 1000))
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, labels).where("doc_id >= 1000").collect()}
+    whole = scores.pop(1000)
+    assert len(long) > 1_000_000 and whole >= 0.3
+    assert abs(whole - np.mean(list(scores.values()))) < 0.1
+
+
 def test_toxicity_sees_through_disguise(spark):
     docs, labels = labelled(spark, lambda t: t.replace(" ", " blockhead ", 1), "toxic", 1)
     disguised = spark.createDataFrame(rows(["you bl0ckhead", "a b l o c k h e a d", "bloooockhead!", "b.l.o.c.k.h.e.a.d", "a road"]),
