@@ -33,8 +33,11 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "*": "aeiou",
 }
 SWAP_COST, REPEAT_COST, MARK_COST = 1.5, 1.0, 0.1
-#: Single characters with single spaces between them.
-SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+#: Word breaks in spaced letters may cost this much more than the likeliest ones, as three letters tell little of words.
+BREAK_DOUBT = 5.0
+LONGEST, PIECE = 24, 200    # characters of a word, and of spaced letters that are split at once
+#: Single characters with single spaces between them; marks may stand right before and after.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*(\S(?: \S){2,})[^\w\s]*(?!\S)")
 #: Letters with other signs among them, or one letter three times in a row.
 DISGUISED = re.compile(r"[^\W\d_].*?[\W\d_].*?[^\W\d_]|[\d@$!|+€£(].*?[^\W\d_]|[^\W\d_].*?[\d@$!|+€£]|([^\W\d_])\1\1")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -78,6 +81,13 @@ class Restorer:
     def restore(self, word: str) -> str:
         """The likeliest plain word behind a lower-cased one."""
         word = EDGES.sub("", word) if not any(c in LOOK_ALIKES for c in word) else word
+        text = ""
+        for _, text in self.beginnings(word):
+            pass
+        return text
+
+    def beginnings(self, word: str) -> Iterator[tuple[float, str]]:
+        """For each beginning of ``word``, from one character on, the cost of the likeliest plain word and the word."""
         paths = {(0, 0): (0.0, "")}     # by the last two letters: cost and word so far
         previous = ""
         for char in word:
@@ -100,7 +110,19 @@ class Restorer:
                     if state not in longer or new < longer[state]:
                         longer[state] = new
             paths, previous = longer, char
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+            yield min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())
+
+    def words_within(self, run: str) -> set[str]:
+        """The words on all ways to set word breaks in ``run`` that are nearly as likely as the likeliest."""
+        found = {(start, end): word for start in range(len(run))
+                 for end, word in enumerate(self.beginnings(run[start:start + LONGEST]), start + 1)}
+        before, after = [0.0] + [math.inf] * len(run), [math.inf] * len(run) + [0.0]
+        for (start, end), (cost, _) in found.items():
+            before[end] = min(before[end], before[start] + cost)
+        for (start, end), (cost, _) in reversed(found.items()):
+            after[start] = min(after[start], cost + after[end])
+        most = after[0] + BREAK_DOUBT
+        return {word for (start, end), (cost, word) in found.items() if before[start] + cost + after[end] <= most}
 
     def plain(self, piece: str) -> str:
         piece = piece.lower()
@@ -108,10 +130,16 @@ class Restorer:
             return self.restore(piece)
         return EDGES.sub("", piece)
 
-    def spaced(self, text: str) -> list[str]:
-        """Words written with spaces between their letters; the first may be a word of its own."""
-        runs = [hit.replace(" ", "").lower() for hit in SPACED.findall(text)]
-        return [self.restore(word) for run in runs for word in (run, run[1:])]
+    def spaced(self, text: str) -> set[str]:
+        """Words written with spaces between their letters, one or several in a row."""
+        words = set()
+        for run in {hit.replace(" ", "").lower() for hit in SPACED.findall(text)}:
+            words |= {self.restore(run), self.restore(run[1:])}
+            if any(map(str.isalpha, run)):
+                # long runs in pieces, which overlap so that each word is whole in one of them
+                for start in range(0, max(1, len(run) - 2 * LONGEST), PIECE - 2 * LONGEST):
+                    words |= self.words_within(run[start:start + PIECE])
+        return words
 
 
 def word_parts(words: set[str]) -> set[str]:

@@ -112,3 +112,12 @@ def test_toxicity_sees_through_disguise(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs.union(disguised), labels).collect()}
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(200, 400))
     assert [scores[1000 + i] >= 0.3 for i in range(5)] == [True, True, True, True, False]
+
+
+def test_toxicity_finds_spaced_words_in_sentences(spark):
+    docs, labels = labelled(spark, lambda t: t.replace(" ", " blockhead ", 1), "toxic", 1)
+    spaced = ["oh a b l o c k h e a d!", 'tale "b l o c k h e a d", said', "(b l o c k h e a d).", "t a l e b l o c k h e a d",
+              "a n o t e b l o c k h e a d s a i l s", "x " * 300 + "b l o c k h e a d", "t a l e s a i l", "1 2 3 4 5 6!"]
+    more = spark.createDataFrame(rows(spaced), SCHEMA).withColumn("doc_id", F.col("doc_id") + 1000)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs.union(more), labels).collect()}
+    assert [scores[1000 + i] >= 0.3 for i in range(8)] == [True] * 6 + [False] * 2
