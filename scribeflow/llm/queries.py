@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scribeflow.llm import bpe, jaccard, lines, mixing, quality, search, token_counts, toxicity, urls, vectors
+from scribeflow.llm import bpe, jaccard, lines, mixing, quality, repeats, search, token_counts, toxicity, urls, vectors
 from scribeflow.llm.tables import table
 
 URL_RULES = """
@@ -92,3 +92,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading order of all documents, with small sources read up to twice."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once, as a hash."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.drop_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
