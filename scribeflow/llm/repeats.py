@@ -157,35 +157,36 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     alone = judged.where("not again")
     # strings of a lone stretch can also occur in repeated ones of the same bucket: one of each is enough to tell
     others = again.join(alone.select("bucket").distinct(), "bucket", "left_semi").select("one.*")
-    open_spans = (alone.select("row", "check", "span").union(others)
-                  .groupBy("row", "check").agg(F.collect_set("span").alias("spans")))
+    # stretches are numbered, so that the many strings carry a small number each
+    open_spans = stored(alone.select("row", "check", "span").union(others).withColumn("place", F.monotonically_increasing_id()), "open_spans")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found: list[tuple] = []
-            for row, check, text, spans in rows.itertuples(index=False):
+            found: list[tuple[np.ndarray, int]] = []
+            for text, spans, places in rows.itertuples(index=False):
                 raw = np.frombuffer(text.encode(), np.uint8)
-                for first, last in zip((spans >> SPAN).tolist(), (spans & int(LOW)).tolist()):
-                    found.append((buckets(raw[first:last + length], length), row, check, first))
+                for first, last, place in zip((spans >> SPAN).tolist(), (spans & int(LOW)).tolist(), places.tolist()):
+                    found.append((buckets(raw[first:last + length], length), place))
                 if len(found) > 10_000:
                     yield named(found)
                     found = []
             yield named(found)
 
-    def named(found: list[tuple]) -> pd.DataFrame:
-        sizes = np.array([len(f[0]) for f in found], int)
-        names = np.concatenate([f[0] for f in found] or [np.zeros(0, np.uint64)])
-        row, check, first = (np.repeat(np.array([f[i] for f in found], np.int64), sizes) for i in (1, 2, 3))
+    def named(found: list[tuple[np.ndarray, int]]) -> pd.DataFrame:
+        sizes = np.array([len(names) for names, _ in found], int)
+        names = np.concatenate([names for names, _ in found] or [np.zeros(0, np.uint64)])
         inside = np.arange(len(names)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return pd.DataFrame({"string": names.view(np.int64), "row": row, "check": check, "start": first + inside})
-
-    single = stored(texts.join(open_spans, ["row", "check"]).select("row", "check", "text", "spans").mapInPandas(
-        strings, "string bigint, row bigint, check int, start int"), "strings")
-    start = F.col("start").cast("long")
-    repeated = single.join(stored(more_than_one(single, "string"), "repeated_strings"), "string").select(
-        "row", "check", (F.shiftleft(start, SPAN) + start).alias("span"))
-    spans = (judged.where("again").select("row", "check", "span").union(repeated)
-             .groupBy("row", "check").agg(F.collect_set("span").alias("spans")))
+        return pd.DataFrame({"string": names.view(np.int64), "place": np.repeat([place for _, place in found], sizes), "inside": inside})
+
+    of_text = open_spans.groupBy("row", "check").agg(F.collect_list(F.struct("span", "place")).alias("at"))
+    single = stored(texts.join(of_text, ["row", "check"]).select("text", "at.span", "at.place").mapInPandas(
+        strings, "string bigint, place bigint, inside int"), "strings")
+    repeated = (single.join(stored(more_than_one(single, "string"), "repeated_strings"), "string")
+                .groupBy("place").agg(F.collect_list("inside").alias("inside")))
+    one_start = F.transform("inside", lambda i: (F.shiftright("span", SPAN) + i) * ((1 << SPAN) + 1))
+    spans = (judged.where("again").select("row", "check", F.array("span").alias("spans"))
+             .union(open_spans.join(repeated, "place").select("row", "check", one_start.alias("spans")))
+             .groupBy("row", "check").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -1,15 +1,14 @@
 """Grouping spelling variants with an index of variable-length grams.
 
 Two words are near if one letter inserted, deleted or replaced turns one into the other.
-Near words are found through the grams they share.  Short grams such as ``th`` are in too
-many words to be of use, so grams grow by further letters while they are frequent; those
-that do are kept in a dictionary of bounded size.
-
-Every position of a word starts a gram, and an edit can only affect the grams that read
-the edited letter.  So a word needs no more lists of the index than one edit can
-affect, and one.  Taking two grams that have no letter in common, one edit leaves
-one of them as it was, and with it all letters on its far side.  Both lists are cut down to words
-that agree in those letters, and what is left is verified.
+Near words are found through the grams they share.  A word is cut into three: the gram
+that starts it, the gram that ends it and what stands between.  Short grams such as ``th`` are in
+too many words to be of use, so the outer ones grow while they are frequent; those
+that must grow are kept in a dictionary of bounded size.
+
+One edit affects one of the three grams at most, so near words share two of them in
+their places.  The index therefore lists words by each two grams, which is what merging
+the lists of single grams would leave, and each word reads three lists.  Who is found there is verified.
 """
 
 from __future__ import annotations
@@ -25,9 +24,7 @@ from pyspark.sql import functions as F
 
 from scribeflow.llm.tables import stored
 
-SHORTEST, LONGEST = 2, 6    # letters of a gram
-AT_START = 3                # letters of a gram that starts a word, at most, so that another one fits behind it
-REACH = 32                  # a word's two grams meet at this letter at the latest
+SHORTEST, LONGEST = 2, 8    # letters of the grams that start and end a word; up to a third of it
 WIDE = 64                   # letters up to which words are compared many at a time
 HELD = 200_000              # different words or grams counted in a task before they are passed on
 PAIRS = 1 << 19             # pairs compared at once
@@ -62,58 +59,74 @@ def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
             .where(F.col("n") >= min_count))
 
 
+def outer_grams(word: bytes, n: int) -> tuple[bytes, bytes]:
+    """The first and last ``n`` letters, marked as start and end."""
+    return b" " + word[:n], word[-n:] + b" "
+
+
 def frequent_grams(words: DataFrame, size: int) -> set[bytes]:
-    """The grams that must grow: those in so many places that at most ``size`` of them can be."""
-    places = words.agg(F.sum(F.char_length("word"))).first()[0] or 0
-    least = max(16, places * (LONGEST - SHORTEST) // size)
+    """The starts and ends of words that must grow: those in so many words that at most ``size`` of them can be."""
+    least = max(16, words.count() * 2 * (LONGEST - SHORTEST) // size)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for rows in batches:
             for word in rows["word"]:
-                for n in range(SHORTEST, LONGEST):
-                    seen.update(word[i:i + n] for i in range(len(word) - n + 1))
-                if len(seen) > HELD:
-                    yield pd.DataFrame({"gram": list(seen.keys()), "n": list(seen.values())})
-                    seen.clear()
+                raw = word.encode("latin-1")
+                for n in range(SHORTEST, min(LONGEST, longest_gram(len(raw) + 1))):
+                    seen.update(outer_grams(raw, n))
+            if len(seen) > HELD:
+                yield pd.DataFrame({"gram": list(seen.keys()), "n": list(seen.values())})
+                seen.clear()
         yield pd.DataFrame({"gram": list(seen.keys()), "n": list(seen.values())})
 
-    grams = words.select("word").mapInPandas(run, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r["gram"].encode("latin-1") for r in grams.where(F.col("n") > least).collect()}
+    grams = words.select("word").mapInPandas(run, "gram binary, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {bytes(r["gram"]) for r in grams.where(F.col("n") > least).collect()}
 
 
-def gram_ends(word: bytes, frequent: set[bytes]) -> list[int]:
-    """Where the grams of a word end, as far as its other letters have no say in it."""
-    ends = set()
-    for start in range(min(len(word), REACH + 1) - SHORTEST + 1):
-        end, last = start + SHORTEST, start + LONGEST if start else AT_START
-        while end < last and end <= len(word) and word[start:end] in frequent:
-            end += 1
-        if end <= len(word):
-            ends.add(end)
-    return sorted(ends)
+def longest_gram(size: int) -> int:
+    """Letters that a gram at either end of a word of ``size`` letters can have."""
+    return min(LONGEST, max(1, (size + 1) // 3))
 
 
-def lists(word: bytes, frequent: set[bytes]) -> Iterator[tuple[int, int, int]]:
-    """The lists a word is on, and those it is looked up in: list, and where its two grams meet or 0.
+def outer_sizes(word: bytes, longest: int, frequent: set[bytes]) -> tuple[int, int]:
+    """Letters of the grams that start and end a word.  Each depends on its own letters alone."""
+    first = last = min(SHORTEST, longest)
+    while first < longest and outer_grams(word, first)[0] in frequent:
+        first += 1
+    while last < longest and outer_grams(word, last)[1] in frequent:
+        last += 1
+    return first, last
 
-    A list holds the words of one length with the same letters before the end of a gram, or from the
-    start of one.  Near words can be a letter shorter or longer, so those lists are read too.
-    """
-    size, ends = len(word), gram_ends(word, frequent)
-    far = max(AT_START, min((size + 2) // 2, REACH + 1))
-    before = {end: xxhash.xxh3_64_intdigest(word[:end]) for end in ends if end <= far}
-    after = {start: xxhash.xxh3_64_intdigest(b" " + word[start:]) for start in range(1, far + 2) if start < size}
 
-    def name(letters: int, length: int) -> int:
-        return (letters + length * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63)
+def lists(word: bytes, frequent: set[bytes]) -> Iterator[tuple[int, int, int, int]]:
+    """The lists a word is on, and the three that it reads: list, which of the three or 0, sizes of the outer grams.
 
-    for letters in [*before.values(), *after.values()]:
-        yield name(letters, size), 0, 0
-    meet = max(end for end in ends if end <= max(AT_START, min((size + 1) // 2, REACH)))
-    for length in (size - 1, size, size + 1):
-        yield name(before[meet], length), meet, 0
-        yield name(after[meet], length), meet, 1
+    A list belongs to words of one length, ``size``, and holds what can be near them: words up to one letter
+    shorter or longer that have two grams in common with them.
+    """
+    def name(kind: int, size: int, letters: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(b"%d %d %s" % (kind, size, letters)) - (1 << 63)
+
+    own = len(word)
+    for size in (own - 1, own, own + 1):
+        longest = longest_gram(size)
+        first, last = outer_sizes(word, longest, frequent)
+        for n in range(1, longest + 1):     # an affected gram can have had any size
+            if size - n <= own:
+                yield name(1, size, word[:size - n]), 0, 0, 0
+                yield name(2, size, word[own - size + n:]), 0, 0, 0
+        yield name(3, size, word[:first] + b" " + word[own - last:]), 0, 0, 0
+        if size == own:
+            yield name(1, size, word[:own - last]), 1, first, last
+            yield name(2, size, word[first:]), 2, first, last
+            yield name(3, size, word[:first] + b" " + word[own - last:]), 3, first, last
+
+
+def listed_before(kind: int, first: int, last: int, word: bytes, other: bytes) -> bool:
+    """Whether a near word is also on a list that ``word`` reads before this one, as an inserted letter can be."""
+    by_start = other.startswith(word[:len(word) - last])
+    return kind == 2 and by_start or kind == 3 and (by_start or other.endswith(word[first:]))
 
 
 def one_edit_apart(a: bytes, b: bytes) -> bool:
@@ -157,12 +170,12 @@ def complete(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame
 def near_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each word and list it is looked up in, the number of near words and the most frequent one."""
     for rows in complete(batches, "list"):
-        asks = rows["meet"].to_numpy() > 0
+        asks = rows["kind"].to_numpy() > 0
         there, asking = rows[~asks], rows[asks]
         low, high = (np.searchsorted(there["list"].to_numpy(), asking["list"].to_numpy(), side) for side in ("left", "right"))
         asking, low, many = asking[high > low], low[high > low], (high - low)[high > low]
         word, other = ([w.encode("latin-1") for w in side["word"]] for side in (asking, there))
-        meet, is_end, n = asking["meet"].to_numpy(), asking["is_end"].to_numpy(), there["n"].to_numpy()
+        cut, n = asking[["kind", "first", "last"]].to_numpy().tolist(), there["n"].to_numpy()
         size, other_size = np.array([*map(len, word)], int), np.array([*map(len, other)], int)
         letters, other_letters = (np.array([w[:WIDE + 2] for w in side] or [b""], f"S{WIDE + 2}").view(np.uint8).reshape(-1, WIDE + 2)
                                   for side in (word, other))
@@ -176,9 +189,8 @@ def near_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             near = compare(letters[a, :width], other_letters[b, :width], size[a], other_size[b])
             for i in np.flatnonzero((size[a] > WIDE) | (other_size[b] > WIDE)):
                 near[i] = one_edit_apart(word[a[i]], other[b[i]])
-            # words that agree on both sides of an inserted letter are counted on the first list alone
-            for i in np.flatnonzero(near & (is_end[a] == 1) & (size[a] != other_size[b])):
-                near[i] = word[a[i]][:meet[a[i]]] != other[b[i]][:meet[a[i]]]
+            for i in np.flatnonzero(near & (size[a] != other_size[b])):
+                near[i] = not listed_before(*cut[a[i]], word[a[i]], other[b[i]])
             a, b = a[near], b[near]
             if len(a):
                 found = pd.DataFrame({"word": asking["word"].to_numpy()[a], "near": there["word"].to_numpy()[b], "less": -n[b]})
@@ -204,15 +216,15 @@ def group_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3, di
     """``word``, ``n``, ``n_near``, ``form``, ``form_n`` and ``root`` for every word of the texts.
 
     Words are maximal runs of the letters A to Z and U+00C0 to U+00FF with A to Z in lower case;
-    those under ``min_letters`` (5 or more) or found fewer than ``min_count`` times are left out.  ``n`` counts
+    those under ``min_letters`` (4 or more) or found fewer than ``min_count`` times are left out.  ``n`` counts
     occurrences in all rows, repeated ones included, and ``n_near`` the words one edit away.  ``form``
     is the most frequent of those (of equals the first in code point order) if it is at
     least twice as frequent as the word, ``form_n`` its ``n``, else both are null.  ``root`` is where
     forms lead to in the end, or the word itself.  Null and empty texts have no words.  Columns other
     than ``text`` are not read.  The index keeps at most ``dictionary`` frequent grams.
     """
-    if min_letters < AT_START + SHORTEST:
-        raise ValueError(f"min_letters must be {AT_START + SHORTEST} or more")
+    if min_letters < 4:
+        raise ValueError("min_letters must be 4 or more")
     words = stored(count_words(docs, min_letters, min_count), "words")
     frequent = frequent_grams(words, dictionary)
 
@@ -221,11 +233,11 @@ def group_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3, di
             for at in range(0, len(rows), 2000):
                 part = rows.iloc[at:at + 2000]
                 found = [(i, *entry) for i, w in enumerate(part["word"]) for entry in lists(w.encode("latin-1"), frequent)]
-                which, name, meet, is_end = np.array(found, dtype=np.int64).reshape(-1, 4).T
-                yield pd.DataFrame({"list": name, "meet": meet, "is_end": is_end, "word": part["word"].to_numpy()[which],
-                                    "n": part["n"].to_numpy()[which]})
+                which, name, kind, first, last = np.array(found, dtype=np.int64).reshape(-1, 5).T
+                yield pd.DataFrame({"list": name, "kind": kind, "first": first, "last": last,
+                                    "word": part["word"].to_numpy()[which], "n": part["n"].to_numpy()[which]})
 
-    entries = words.mapInPandas(index, "list bigint, meet int, is_end int, word string, n bigint")
+    entries = words.mapInPandas(index, "list bigint, kind int, first int, last int, word string, n bigint")
     found = (entries.repartition("list").sortWithinPartitions("list")
              .mapInPandas(near_words, "word string, near string, less bigint, n_near bigint"))
     best = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("less", "near")).alias("best"))
