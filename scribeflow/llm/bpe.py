@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from scribeflow.llm.caches import Memo
+from scribeflow.llm.tables import map_texts
 
 #: Splits a text into the pieces that are merged independently of each other.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -180,5 +181,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
             ids = [tool.encode(t) for t in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": [tool.decode(x) for x in ids]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids binary, decoded string")
+    return map_texts(docs, run, "ids binary, decoded string")

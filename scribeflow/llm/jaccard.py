@@ -112,18 +112,13 @@ def buckets(classes: DataFrame, n_runs: int) -> DataFrame:
     return out
 
 
-def similar_documents(docs: DataFrame, n: int = 5, min_similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """``doc_id``, ``class_id``, ``n_links`` and ``kept`` for every document.
+def rows_in_classes(docs: DataFrame, n: int, min_similarity: float, recall: float) -> DataFrame:
+    """Each row's ``doc_id`` and ``text_hash``, the same of the first row of its class, and its ``n_links``.
 
-    Two documents are linked if the sets of their ``n``-word sequences (lower case,
-    words between white space) have a Jaccard similarity of at least ``min_similarity``.
-    ``n_links`` counts the other documents linked directly, copies included; ``class_id``
-    is the smallest ``doc_id`` that links lead to, and ``kept`` marks the document that
-    bears it.  A text under ``n`` words is one sequence; texts without words and
-    documents without ``doc_id`` are linked with nothing.  One row per input row;
-    repeated rows are linked with each other.  Other columns are not read.
+    An id can come with several texts, so rows are told apart by both.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # as a string, since pandas turns numbers beside nulls into floats
+    docs = docs.select(F.col("doc_id").cast("long").cast("string").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     n_runs = runs_needed(min_similarity, recall)
     factors = np.random.default_rng(5).integers(1, 1 << 63, n_runs * DEPTH, dtype=np.uint64) | np.uint64(1)
 
@@ -131,13 +126,14 @@ def similar_documents(docs: DataFrame, n: int = 5, min_similarity: float = 0.8,
         hashes = word_hashes()
         for rows in batches:
             sets = [ngrams(t, n, hashes) for t in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"],
+            yield pd.DataFrame({"id": rows["id"], "text_hash": rows["text_hash"],
                                 "item": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
                                 "samples": [samples(s, factors) if len(s) else None for s in sets]})
 
-    sketches = stored(docs.mapInPandas(sketch, "doc_id bigint, item bigint, samples array<int>"), "sketches")
-    classes = stored(sketches.where("item is not null and doc_id is not null").groupBy("item").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("size"), F.any_value("samples").alias("samples")), "classes")
+    sketches = stored(docs.mapInPandas(sketch, "id string, text_hash bigint, item bigint, samples array<int>")
+                      .select(F.struct(F.col("id").cast("long").alias("doc_id"), "text_hash").alias("row"), "item", "samples"), "sketches")
+    classes = stored(sketches.where("item is not null and row.doc_id is not null").groupBy("item").agg(
+        F.min("row").alias("first"), F.count("*").alias("size"), F.any_value("samples").alias("samples")), "classes")
 
     # samples scatter around the true similarity, so candidates may seem this much less alike
     least = min_similarity - 4 * math.sqrt(min_similarity * (1 - min_similarity) / (n_runs * DEPTH))
@@ -157,9 +153,9 @@ def similar_documents(docs: DataFrame, n: int = 5, min_similarity: float = 0.8,
     def linked(data: list[bytes]) -> np.ndarray:
         return overlap(data) >= min_similarity
 
-    # one text stands for each class
-    chosen = candidates.join(classes, "item").select("group", "item", "size", F.col("first").alias("doc_id"))
-    members = (docs.join(chosen, "doc_id").select("group", "item", "size", "text")
+    # one text stands for each class; its row can be there several times
+    chosen = candidates.join(classes, "item").select("group", "item", "size", F.col("first.doc_id").cast("string").alias("id"), "first.text_hash")
+    members = (docs.join(chosen, ["id", "text_hash"]).groupBy("group", "item", "size").agg(F.any_value("text").alias("text"))
                .mapInPandas(sets, "group bigint, item bigint, size bigint, data binary"))
     found = stored(links_within(members, linked), "found")
     links = found.groupBy("item").agg(F.sum("n_links").alias("to_others"))
@@ -168,18 +164,37 @@ def similar_documents(docs: DataFrame, n: int = 5, min_similarity: float = 0.8,
     smallest = named.groupBy("group").agg(F.min("first").alias("class"))
     of_item = named.join(smallest, "group").select(
         "item", "class", (F.col("size") - 1 + F.coalesce("to_others", F.lit(0))).alias("n"))
-    class_id = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("class")), "doc_id")
-    return sketches.select("doc_id", "item").join(of_item, "item", "left").select(
-        "doc_id", class_id.alias("class_id"),
-        F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("n_links"),
-        F.coalesce(F.col("doc_id") == class_id, F.lit(True)).alias("kept"))
+    has_id = F.col("row.doc_id").isNotNull()
+    return sketches.select("row", "item").join(of_item, "item", "left").select(
+        "row", F.coalesce(F.when(has_id, F.col("class")), "row").alias("class"),
+        F.when(has_id, F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("n_links"))
+
+
+def similar_documents(docs: DataFrame, n: int = 5, min_similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``doc_id``, ``class_id``, ``n_links`` and ``kept`` for every document.
+
+    Two documents are linked if the sets of their ``n``-word sequences (lower case,
+    words between white space) have a Jaccard similarity of at least ``min_similarity``.
+    ``n_links`` counts the other documents linked directly, copies included; ``class_id``
+    is the smallest ``doc_id`` that links lead to, and ``kept`` marks the document that
+    bears it.  A text under ``n`` words is one sequence; texts without words and
+    documents without ``doc_id`` are linked with nothing.  One row per input row;
+    repeated rows are linked with each other.  Other columns are not read.
+    """
+    same = F.coalesce(F.col("row.doc_id") == F.col("class.doc_id"), F.lit(True))
+    return rows_in_classes(docs, n, min_similarity, recall).select(
+        "row.doc_id", F.col("class.doc_id").alias("class_id"), "n_links", same.alias("kept"))
 
 
-def keep_first_of_class(docs: DataFrame, n: int = 5, min_similarity: float = 0.8) -> DataFrame:
+def keep_first_of_class(docs: DataFrame, n: int = 5, min_similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``docs`` with one document of each class of similar ones: that with the smallest ``doc_id``.
 
-    Of repeated rows one stays.  Documents without ``doc_id`` all stay.
+    Of repeated rows one stays.  Rows that share a ``doc_id`` but not their text count as
+    documents of their own.  Documents without ``doc_id`` all stay.
     """
-    gone = similar_documents(docs, n, min_similarity).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    names = docs.columns
+    gone = rows_in_classes(docs, n, min_similarity, recall).where("row != class").select("row").distinct()
+    rows = docs.select(F.struct(*names).alias("columns"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row"))
+    kept = rows.join(gone, "row", "left_anti")
+    return (kept.where("row.doc_id is not null").dropDuplicates(["row"]).unionByName(kept.where("row.doc_id is null"))
+            .select(*[F.col("columns").getField(name).alias(name) for name in names]))

@@ -25,6 +25,15 @@ def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.clip(exact, -LARGEST, LARGEST).astype(np.int64)
 
 
+def best_of_each(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` largest scores of each row, in no order; of equal scores the first ones."""
+    if scores.shape[1] <= k:
+        return tuple(i.ravel() for i in np.indices(scores.shape))
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, equal = scores > least, scores == least
+    return np.nonzero(above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is there, has components, and all of them are finite numbers."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -65,10 +74,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
             by_id = np.argsort(tile.shard_ids, kind="stable")
             ids, x = tile.shard_ids[by_id], tile.shard_rows.reshape(-1, tile.width)[by_id]
             scores = inner_products(tile.batch_rows.reshape(-1, tile.width), x)
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]    # one more, for the query itself
-            found = pd.DataFrame({"shard": tile.shard, "query_id": np.repeat(tile.batch_ids, order.shape[1]),
-                                  "vec_id": ids[order].ravel(),
-                                  "score": np.take_along_axis(scores, order, axis=1).ravel()})
+            query, row = best_of_each(scores, k + 1)     # one more, for the query itself
+            found = pd.DataFrame({"shard": tile.shard, "query_id": tile.batch_ids[query], "vec_id": ids[row], "score": scores[query, row]})
             yield found[found["query_id"] != found["vec_id"]]
 
     best = tiles.mapInPandas(run, "shard bigint, query_id bigint, vec_id bigint, score bigint")

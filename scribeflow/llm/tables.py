@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,15 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield held
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str) -> DataFrame:
+    """``doc_id`` and what ``run`` makes of batches of ``doc_id`` and ``text``.
+
+    Ids travel as strings, since pandas turns numbers beside nulls into floats.
+    """
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, f"doc_id string, {columns}")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+
 def sampled_labels(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` documents with their ``label``, chosen by a hash of their id.
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from scribeflow.llm.caches import Memo
+from scribeflow.llm.tables import map_texts
 
 #: Stands for a space inside the model's vocabulary.
 SPACE_MARK = "▁"
@@ -74,5 +75,4 @@ def count_tokens(docs: DataFrame, model: str | None = None) -> DataFrame:
                 "n_bytes": [len(t.encode()) if t else 0 for t in rows["text"]],
                 "n_tokens": [tool.count(t) for t in rows["text"]]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_bytes bigint, n_tokens bigint")
+    return map_texts(docs, run, "n_bytes bigint, n_tokens bigint")

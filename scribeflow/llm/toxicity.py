@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scribeflow.llm.caches import Memo
-from scribeflow.llm.tables import sampled_labels, stored
+from scribeflow.llm.tables import map_texts, sampled_labels, stored
 
 #: Letters that a sign can stand for in disguised spelling.
 LOOK_ALIKES = {
@@ -38,9 +38,32 @@ BREAK_DOUBT = 5.0
 LONGEST, PIECE = 24, 200    # characters of a word, and of spaced letters that are split at once
 #: Single characters with single spaces between them; marks may stand right before and after.
 SPACED = re.compile(r"(?<!\S)[^\w\s]*(\S(?: \S){2,})[^\w\s]*(?!\S)")
-#: Letters with other signs among them, or one letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_].*?[\W\d_].*?[^\W\d_]|[\d@$!|+€£(].*?[^\W\d_]|[^\W\d_].*?[\d@$!|+€£]|([^\W\d_])\1\1")
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+LETTER, NO_LETTER, THRICE = re.compile(r"[^\W\d_]"), re.compile(r"[\W\d_]"), re.compile(r"([^\W\d_])\1\1")
+SIGN_BEFORE, SIGN_AFTER = re.compile(r"[\d@$!|+€£(]"), re.compile(r"[\d@$!|+€£]")
+WORD_SIGN = re.compile(r"[^\W_]")
+
+
+def between(word: str, inside: re.Pattern) -> tuple[int, int]:
+    """Where the first character that fits stands, and the end of the last one; both 0 without any."""
+    first = inside.search(word)
+    return (first.start(), len(word) - inside.search(word[::-1]).start()) if first else (0, 0)
+
+
+def disguised(word: str) -> bool:
+    """Whether a word has other signs among its letters or next to them, or one letter three times in a row.
+
+    Each part looks at every character once, as words can be very long.
+    """
+    first, end = between(word, LETTER)
+    return end > 0 and bool(NO_LETTER.search(word, first, end) or SIGN_BEFORE.search(word, 0, end)
+                            or SIGN_AFTER.search(word, first) or THRICE.search(word))
+
+
+def without_marks(word: str) -> str:
+    """The word without marks at its ends."""
+    first, end = between(word, WORD_SIGN)
+    return word[first:end]
+
 
 # the language model's alphabet: 0 no letter, 1 to 26 a to z, 27 any other letter
 CLASSES = np.zeros(256, dtype=np.int32)
@@ -80,16 +103,26 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind a lower-cased one."""
-        word = EDGES.sub("", word) if not any(c in LOOK_ALIKES for c in word) else word
-        text = ""
-        for _, text in self.beginnings(word):
-            pass
-        return text
+        word = without_marks(word) if not any(c in LOOK_ALIKES for c in word) else word
+        parts, state, previous = [], (0, 0), ""
+        for at in range(0, len(word), PIECE):       # a very long word is settled piece by piece
+            piece = word[at:at + PIECE]
+            for paths in self.extended(state, previous, piece):
+                pass
+            at_end = at + PIECE >= len(word)
+            _, text, state = min((cost + self.cost[a][b][0] * at_end, text, (a, b)) for (a, b), (cost, text) in paths.items())
+            parts.append(text)
+            previous = piece[-1]
+        return "".join(parts)
 
     def beginnings(self, word: str) -> Iterator[tuple[float, str]]:
         """For each beginning of ``word``, from one character on, the cost of the likeliest plain word and the word."""
-        paths = {(0, 0): (0.0, "")}     # by the last two letters: cost and word so far
-        previous = ""
+        for paths in self.extended((0, 0), "", word):
+            yield min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())
+
+    def extended(self, start: tuple[int, int], previous: str, word: str) -> Iterator[dict[tuple[int, int], tuple[float, str]]]:
+        """After each character the cheapest plain texts by their last two letters, with their costs."""
+        paths = {start: (0.0, "")}
         for char in word:
             steps = []                  # letter or nothing, and what it costs
             if char.isalpha():
@@ -110,7 +143,7 @@ class Restorer:
                     if state not in longer or new < longer[state]:
                         longer[state] = new
             paths, previous = longer, char
-            yield min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())
+            yield paths
 
     def words_within(self, run: str) -> set[str]:
         """The words on all ways to set word breaks in ``run`` that are nearly as likely as the likeliest."""
@@ -126,9 +159,7 @@ class Restorer:
 
     def plain(self, piece: str) -> str:
         piece = piece.lower()
-        if DISGUISED.search(piece):
-            return self.restore(piece)
-        return EDGES.sub("", piece)
+        return self.restore(piece) if disguised(piece) else without_marks(piece)
 
     def spaced(self, text: str) -> set[str]:
         """Words written with spaces between their letters, one or several in a row."""
@@ -280,4 +311,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": [tool.score(t) for t in rows["text"]]})
 
-    return docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return map_texts(docs, run, "score double")
