@@ -26,6 +26,9 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000"
 )
 
+# The same characters as a plain string.
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
 # Chunk stage defaults: window size and overlap, in tokens.
 CHUNK_SIZE = 256
 CHUNK_OVERLAP = 30

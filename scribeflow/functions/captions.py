@@ -8,6 +8,8 @@ lines, joined with LF and stripped of tags such as <v Name>, are the cue text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,10 +38,36 @@ def parse_cues(vtt: Column) -> Column:
     Repeats and empty cues are kept; NOTE, STYLE and REGION blocks and the header
     are not cues; a header-only file gives an empty array.
     """
-    return let(F.regexp_replace(vtt, "\r\n?", "\n"), _cues_of_normalized)
+    return let(F.regexp_replace(vtt, "\r\n?", "\n"), lambda norm: _cues_of_normalized(norm, _cue_text))
+
+
+def parse_timed_cues(vtt: Column) -> Column:
+    """The same cues as ``text``, ``start_ms`` and ``end_ms``, in file order."""
+    return let(F.regexp_replace(vtt, "\r\n?", "\n"), lambda norm: _cues_of_normalized(norm, _timed_cue))
+
+
+def _cue_text(cue: Column) -> Column:
+    """A cue's text: the lines after its timing line, without tags."""
+    return F.regexp_replace(F.array_join(F.slice(cue["lines"], cue["t"] + 2, F.greatest(F.size(cue["lines"]), F.lit(1))), "\n"),
+                            "<[^>]*>", "")
+
 
+def _timed_cue(cue: Column) -> Column:
+    times = F.split(F.get(cue["lines"], cue["t"]), "-->")
+    return F.struct(_cue_text(cue).alias("text"), milliseconds(F.get(times, 0)).alias("start_ms"),
+                    milliseconds(F.get(times, 1)).alias("end_ms"))
 
-def _cues_of_normalized(norm: Column) -> Column:
+
+def milliseconds(time: Column) -> Column:
+    """[hours:]minutes:seconds.milliseconds at the start of a text as a number; null if written otherwise."""
+    def part(i: int) -> Column:
+        return F.regexp_extract(time, r"^\s*(?:([0-9]+):)?([0-9]{2}):([0-9]{2})\.([0-9]{3})(?!\S)", i).try_cast("bigint")
+
+    hours = F.when(part(2).isNotNull(), F.coalesce(part(1), F.lit(0)))
+    return ((hours * 60 + part(2)) * 60 + part(3)) * 1000 + part(4)
+
+
+def _cues_of_normalized(norm: Column, result: Callable[[Column], Column]) -> Column:
     # one character class per run of blank lines: a repeated group would recurse once a line
     even = F.regexp_replace(norm, "\n[ \t\n]*\n", "\n\n")
     blocks = F.split(F.regexp_replace(even, "\n[ \t\n]*\\z", ""), "\n\n")
@@ -58,9 +86,7 @@ def _cues_of_normalized(norm: Column) -> Column:
     located = F.transform(parsed, lambda s: F.struct(
         s["i"].alias("i"), s["lines"].alias("lines"), timing_at(s["lines"]).alias("t")))
     cue_blocks = F.filter(located, lambda s: (s["i"] > 0) & (s["t"] >= 0))
-    cues = F.transform(cue_blocks, lambda s: F.regexp_replace(
-        F.array_join(F.slice(s["lines"], s["t"] + 2, F.greatest(F.size(s["lines"]), F.lit(1))), "\n"),
-        "<[^>]*>", ""))
+    cues = F.transform(cue_blocks, result)
     return F.when(norm.startswith("WEBVTT"), cues)
 
 
@@ -73,6 +99,11 @@ def collapse_repeats(cues: Column) -> Column:
     return let(cues, lambda c: F.filter(c, lambda x, i: x != F.coalesce(F.get(c, i - 1), F.lit(""))))
 
 
+def collapse_timed_repeats(cues: Column) -> Column:
+    """The same for cues with times; a dropped repeat doesn't lengthen the cue it repeats."""
+    return let(cues, lambda c: F.filter(c, lambda x, i: x["text"] != F.coalesce(F.get(c, i - 1)["text"], F.lit(""))))
+
+
 def cues_to_text(cues: Column) -> Column:
     """Join kept cues with single spaces and strip white space from both ends."""
     return strip_ws(F.array_join(collapse_repeats(cues), " "))

@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scribeflow.config import WHITESPACE_CLASS
+from scribeflow.config import WHITESPACE, WHITESPACE_CLASS
 
 WS = f"[{WHITESPACE_CLASS}]"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove white space (line breaks included) from both ends."""
-    return F.regexp_replace(col, f"^{WS}+|{WS}+\\z", "")
+    """Remove white space (line breaks included) from both ends.
+
+    A pattern for the end of a text would be tried again at each space of a long run inside it.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def words(col: Column) -> Column:

@@ -297,6 +297,33 @@ SELECT scrape_day, records, coalesce(new_videos, 0) AS new_videos,
        sum(coalesce(new_videos, 0)) OVER (ORDER BY scrape_day)::BIGINT AS total_videos
 FROM days LEFT JOIN news USING (scrape_day)"""
 
+_HISTORY = _REWRITES + f""",
+scrapes AS (SELECT day, row_number() OVER (ORDER BY day) AS k FROM (SELECT DISTINCT scraped_at::DATE AS day FROM link_records)),
+listed AS (
+  SELECT l.listing_id, l.pos, l.scraped_at::DATE AS day, sm.val AS section, tm.val AS title, {_VIDEO_ID} AS video_id
+  FROM link_records l JOIN sec_map sm ON sm.v = l.section LEFT JOIN title_map tm ON tm.v = l.title
+  WHERE l.section NOT IN (SELECT section FROM blocked_sections)),
+once AS (SELECT * FROM listed WHERE video_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY video_id, day ORDER BY listing_id, pos) = 1),
+told AS (SELECT o.*, s.speaker AS said,
+                (SELECT arg_min(a.speaker, a.priority) FROM speaker_aliases a
+                 WHERE s.speaker = 'evaluate' AND contains(o.title, a.alias)) AS who
+         FROM once o JOIN section_speakers s ON s.section = o.section),
+entries AS (SELECT video_id, day, k, section, CASE WHEN said = 'evaluate' THEN coalesce(who, 'unknown') ELSE said END AS speaker,
+                   CASE WHEN who IS NOT NULL THEN who || ' ' || section ELSE title END AS title
+            FROM told JOIN scrapes USING (day)),
+steps AS (SELECT *, row(section, speaker, title) AS entry, lag(k) OVER w AS last_k, lag(row(section, speaker, title)) OVER w AS last_entry
+          FROM entries WINDOW w AS (PARTITION BY video_id ORDER BY k)),
+marked AS (SELECT *, CASE WHEN last_k IS NULL THEN 'new' WHEN last_k < k - 1 THEN 'relisted'
+                          WHEN entry IS DISTINCT FROM last_entry THEN 'edited' END AS began FROM steps),
+numbered AS (SELECT *, count(began) OVER (PARTITION BY video_id ORDER BY k) AS period FROM marked),
+history AS (SELECT video_id, section, speaker, title, min(day) AS first_scrape, max(day) AS last_scrape, max(began) AS began,
+                   max(k) = (SELECT max(k) FROM scrapes) AS is_current
+            FROM numbered GROUP BY video_id, period, section, speaker, title)"""
+
+CATALOG_HISTORY = "WITH RECURSIVE " + _HISTORY + """
+SELECT video_id, section, speaker, title, first_scrape, last_scrape, began, is_current FROM history"""
+
 # ---------------------------------------------------------------- legacy captions
 
 DERIVE_MEDIA_URLS_FIRST = f"""
@@ -454,6 +481,18 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score,
 FROM scores QUALIFY rank <= 10"""
 
 
+SYNC_CHUNKS_WITH_ARCHIVE = "WITH RECURSIVE " + _HISTORY + ",\n" + _CHUNKS + f""",
+now AS (SELECT * FROM history QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY last_scrape DESC) = 1),
+gone AS (SELECT url FROM crawl_responses GROUP BY url HAVING arg_max(status, fetched_at) IN (404, 410))
+SELECT c.video_id, CASE WHEN n.video_id IS NULL THEN c.section ELSE n.section END AS section,
+       CASE WHEN n.video_id IS NULL THEN c.speaker ELSE n.speaker END AS speaker,
+       CASE WHEN n.video_id IS NULL THEN c.title ELSE n.title END AS title,
+       video_url, mp4_url, chunk_id, chunk_number, chunks_count, token_count, chunk,
+       n.video_id IS NOT NULL AND row(c.section, c.speaker, c.title) IS DISTINCT FROM row(n.section, n.speaker, n.title) AS relabelled
+FROM chunks c LEFT JOIN now n ON n.video_id = c.video_id
+WHERE '{_PAGE}' || c.video_id::VARCHAR NOT IN (SELECT url FROM gone)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs that have one."""
     same_as_catalog = _CATALOG_SELECT
@@ -503,6 +542,8 @@ def reference_sql() -> dict[str, str]:
         "chunk_documents_words": CHUNK_DOCUMENTS_WORDS,
         "usable_documents_per_source": USABLE_DOCUMENTS_PER_SOURCE,
         "refresh_corpus_from_refetches": REFRESH_CORPUS_FROM_REFETCHES,
+        "catalog_history": CATALOG_HISTORY,
+        "sync_chunks_with_archive": SYNC_CHUNKS_WITH_ARCHIVE,
         "search_transcript_chunks": SEARCH_TRANSCRIPT_CHUNKS,
         "fetch_latest_responses": FETCH_LATEST_RESPONSES,
         "merge_crawl_snapshot": FETCH_LATEST_RESPONSES,

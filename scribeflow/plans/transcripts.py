@@ -26,6 +26,7 @@ from scribeflow.functions.urls import derive_media_urls, media_url_ok
 from scribeflow.operators.contracts import TRANSCRIPT_CONTRACT
 from scribeflow.operators.dedup import keep_first
 from scribeflow.operators.evaluation import evaluate_once, spread
+from scribeflow.session import stored
 
 TRANSCRIPT_COLUMNS = TRANSCRIPT_CONTRACT.names()
 
@@ -54,12 +55,18 @@ def usable_content() -> F.Column:
             & long_enough(F.col("vtt")) & long_enough(F.col("transcript")))
 
 
+def with_transcript(df: DataFrame) -> DataFrame:
+    """Add the media URLs and the transcript of ``vtt``, unless ``df`` has a transcript already."""
+    if "transcript" in df.columns:
+        return df
+    return evaluate_once(with_media_urls(df), transcript=captions_to_text(F.col("vtt")))
+
+
 def narrow_rows(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
     """Keys, URLs and content measures of every row: what the choices need."""
     cols = list(dict.fromkeys([row_key, "video_id", *order_by]))
-    base = with_media_urls(evaluate_once(df.select(*cols, "mp4_url", "vtt"),
-                                         __text=captions_to_text(F.col("vtt"))))
-    text = F.col("__text")
+    base = with_transcript(df)
+    text = F.col("transcript")
     return base.select(
         *cols, "mp4_url", "mp3_url", "vtt_url",
         urls_ok().alias("__urls_ok"),
@@ -85,8 +92,7 @@ def surviving_keys(df: DataFrame, row_key: str, order_by: Sequence[str],
 def finish(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Add transcript, derived URLs and the fingerprint; conform to the contract
     (plus the ``extra`` columns, if any)."""
-    out = evaluate_once(with_media_urls(df), transcript=captions_to_text(F.col("vtt")))
-    out = out.withColumn("transcript_hash", fingerprint(F.col("transcript")))
+    out = with_transcript(df).withColumn("transcript_hash", fingerprint(F.col("transcript")))
     return out.select(*TRANSCRIPT_COLUMNS, *extra)
 
 
@@ -96,10 +102,10 @@ def build_transcripts(df: DataFrame, row_key: str, order_by: Sequence[str],
 
     ``row_key`` must be unique per input row; ``order_by`` (a total order) picks
     the survivor of each media URL and each transcript text, and ``row_key``
-    picks the survivor of each video when ``one_per_video``.  Caption files
-    are parsed in both branches, so a narrowly split input is spread first.
+    picks the survivor of each video when ``one_per_video``.  Caption files are
+    parsed once and stored with their text, which the choices and the final rows read.
     """
-    df = spread(df)
+    df = stored(with_transcript(spread(df)), "parsed_captions")
     keys = surviving_keys(df, row_key, order_by, one_per_video)
     return finish(df.join(keys, row_key, "left_semi"))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "scribeflow", master: str | None = None,
@@ -58,6 +58,13 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the work root and read back: several uses then compute it once."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "scribeflow", job, uuid.uuid4().hex)

@@ -27,6 +27,7 @@ SCHEMAS: dict[str, StructType] = {
     "search_queries": _schema(("query_id", L), ("text", S)),
     "legacy_transcripts": _schema(("ingest_seq", L), ("video_id", L), ("section", S), ("speaker", S),
                                   ("title", S), ("video_url", S), ("mp4_url", S), ("vtt", S)),
+    "speaker_talks": _schema(("talk_id", L), ("speaker", S), ("text", S)),
     "ingested_videos": _schema(("video_id", L), ("ingested_at", TS)),
     "blocked_sections": _schema(("section", S),),
     "rewrite_rules": _schema(("rule_id", L), ("target", S), ("priority", L), ("pattern", S),
