@@ -12,7 +12,8 @@ Counting every position would be costly.  So of each string of ``length`` bytes
 position is chosen by its content, the spot with the smallest identifier of a lower
 depth.  Neighbouring strings mostly choose the same spot, and a spot whose bucket holds
 nothing else rules all of them out.  Strings around the other spots are counted together,
-as one stretch; only where a stretch is alone are its strings counted one by one.
+as one stretch; only where a stretch is alone are its strings counted one by one, and of
+those only strings whose part right before or after the spot is found there again.
 """
 
 from __future__ import annotations
@@ -82,13 +83,19 @@ def pieces(texts: Iterator[bytes], length: int) -> Iterator[tuple[np.ndarray, np
         yield portion()
 
 
+def spot_depth(length: int) -> int:
+    """Bytes of the bucket that a spot is chosen by: a power of two, at most half of ``length``."""
+    return 1 << (length // 2).bit_length() - 1
+
+
 def spots(texts: Iterator[bytes], length: int) -> Iterator[pd.DataFrame]:
     """For each chosen spot its bucket, and the stretch of strings that chose it.
 
     ``text`` counts the texts, ``first`` and ``last`` are the strings' starts, ``stretch`` identifies
-    all bytes from the first string's start to the last one's end.
+    all bytes from the first string's start to the last one's end.  ``before`` and ``behind`` tell
+    the buckets of the neighbouring positions, a depth away on either side.
     """
-    depth = 1 << (length // 2).bit_length() - 1
+    depth = spot_depth(length)
     for raw, start, text, offset in pieces(texts, length):
         short, whole = buckets(raw, depth), buckets(raw, length)
         order = (short & ~LOW) | np.arange(len(short), dtype=np.uint64)     # the first one where identifiers are equal
@@ -96,8 +103,11 @@ def spots(texts: Iterator[bytes], length: int) -> Iterator[pd.DataFrame]:
         first = np.flatnonzero(np.diff(spot, prepend=LOW) != 0)
         last = np.append(first[1:], len(spot)) - 1
         stretch = refine(refine(whole[start[first]], whole[start[last]]), (last - first).astype(np.uint64))
-        yield pd.DataFrame({"text": text[first], "bucket": short[spot[first]].view(np.int64), "stretch": stretch.view(np.int64),
-                            "first": offset[first], "last": offset[last]})
+        at = spot[first].astype(np.int64)
+        before, behind = (short[np.clip(at + side, 0, len(short) - 1)].astype(np.uint32).view(np.int32) for side in (-depth, depth))
+        yield pd.DataFrame({"text": text[first], "bucket": short[at].view(np.int64), "stretch": stretch.view(np.int64),
+                            "first": offset[first], "last": offset[last], "spot": offset[first] + at - start[first],
+                            "before": before, "behind": behind})
 
 
 def raw_texts(texts: pd.Series) -> Iterator[bytes]:
@@ -147,14 +157,25 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
 
     shared = stored(more_than_one(texts.select("text").mapInPandas(find_buckets, "bucket bigint"), "bucket"), "shared_buckets")
-    found = texts.mapInPandas(find, "bucket bigint, stretch bigint, first int, last int, row bigint, check int")
+    found = texts.mapInPandas(find, "bucket bigint, stretch bigint, first int, last int, spot int, "
+                              "before int, behind int, row bigint, check int")
     span = (F.shiftleft(F.col("first").cast("long"), SPAN) + F.col("last")).alias("span")
-    near = stored(found.join(shared, "bucket").select("bucket", "stretch", F.struct("row", "check", span).alias("at")), "stretches")
+    near = stored(found.join(shared, "bucket").select("bucket", "stretch", F.struct("row", "check", span).alias("at"), "spot", "before", "behind"),
+                  "stretches")
     again = stored(near.groupBy("bucket", "stretch").agg(F.count("*").alias("n"), F.min("at").alias("one")).where("n > 1"),
                    "repeated_stretches")
-    judged = stored(near.join(again, ["bucket", "stretch"], "left").select("bucket", "at.*", F.col("n").isNotNull().alias("again")),
+    judged = stored(near.join(again, ["bucket", "stretch"], "left").select("bucket", "at.*", F.col("n").isNotNull().alias("again"), "spot", "before", "behind"),
                     "judged_stretches")
-    alone = judged.where("not again")
+    lone = judged.where("not again")
+    for side in ("before", "behind"):
+        lone = lone.join(stored(more_than_one(near, "bucket", side).withColumn(f"same_{side}", F.lit(True)), f"same_{side}"),
+                         ["bucket", side], "left")
+    # a string that holds a neighbouring part which no other spot of the bucket has beside it occurs once
+    depth, first, last = spot_depth(length), F.shiftright("span", SPAN), F.col("span").bitwiseAND(int(LOW))
+    first = F.when(F.col("same_before"), first).otherwise(F.greatest(first, F.col("spot") - depth + 1))
+    last = F.when(F.col("same_behind"), last).otherwise(F.least(last, F.col("spot") - length + 2 * depth - 1))
+    alone = stored(lone.select("bucket", "row", "check", first.alias("first"), last.alias("last")).where("first <= last")
+                   .select("bucket", "row", "check", span), "lone_stretches")
     # strings of a lone stretch can also occur in repeated ones of the same bucket: one of each is enough to tell
     others = again.join(alone.select("bucket").distinct(), "bucket", "left_semi").select("one.*")
     # stretches are numbered, so that the many strings carry a small number each
