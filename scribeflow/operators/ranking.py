@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75      # the usual k1 and b
 TIE_DECIMALS = 9
+SLACK = 1e-8           # more than rounding can move a score
 
 
 def terms(text: Column) -> Column:
@@ -31,13 +32,37 @@ def best_matches(queries: DataFrame, counts: DataFrame, key: Sequence[str], n_te
 
     ``counts`` comes from ``term_counts``; ``key`` is also the order of equal scores.  A rank
     of at most ``k`` is a limit that Spark applies in each task before its shuffle.
+
+    Texts that can't be among the best are skipped.  A query's ``k``-th best score is at least
+    the ``k``-th best that one of its terms gives alone.  What a term gives a text, plus the
+    most that all other terms could add, must reach that bound, or the text is left out.  So a
+    query meets only the few texts in which a common term counts most, not all that hold it.
     """
-    found_in = counts.groupBy("term").agg(F.count("*").alias("n"))
-    weight = F.log(1 + (n_texts - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = queries.select("query", F.explode("terms").alias("term")).join(
-        found_in.select("term", weight.alias("weight")), "term")
     length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("n_terms") / F.lit(mean_terms)
-    part = F.col("weight") * (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * length)
-    scores = counts.join(asked, "term").groupBy("query", *key).agg(F.sum(part).alias("score"))
+    share = (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * length)
+    found = counts.select("term", *key, share.alias("share"))
+    in_term = Window.partitionBy("term").orderBy(F.col("share").desc(), *key)
+    kth = (found.withColumn("at", F.row_number().over(in_term)).where(F.col("at") <= k)
+           .groupBy("term").agg(F.max(F.when(F.col("at") == k, F.col("share"))).alias("kth")))
+    weight = F.log(1 + (n_texts - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    of_term = (found.groupBy("term").agg(F.count("*").alias("n"), F.max("share").alias("most")).join(kth, "term")
+               .select("term", weight.alias("weight"), "most", F.coalesce("kth", F.lit(0.0)).alias("kth")))
+
+    asked = queries.select("query", F.explode("terms").alias("term")).join(of_term, "term")
+    of_query = asked.groupBy("query").agg(F.max(F.col("weight") * F.col("kth")).alias("bound"),
+                                          F.sum(F.col("weight") * F.col("most")).alias("reach"))
+    # the least share with which a text that holds the term can still be among the best
+    others = F.col("reach") - F.col("weight") * F.col("most")
+    asked = asked.join(of_query, "query").withColumn("least", (F.col("bound") - others - SLACK) / F.col("weight"))
+    # terms from the weakest on that can't reach the bound together: a text needs another one too
+    weakest = Window.partitionBy("query").orderBy(F.col("weight") * F.col("most"), "term")
+    asked = asked.withColumn("leads", F.sum(F.col("weight") * F.col("most")).over(weakest) >= F.col("bound") - SLACK)
+
+    leading = asked.where("leads").select("query", "term", "least")
+    needed = leading.groupBy("term").agg(F.min("least").alias("needed"))
+    candidates = (found.join(needed, "term").where(F.col("share") >= F.col("needed")).drop("needed")
+                  .join(leading, "term").where(F.col("share") >= F.col("least")).select("query", *key).distinct())
+    parts = candidates.join(asked.select("query", "term", "weight"), "query").join(found, ["term", *key])
+    scores = parts.groupBy("query", *key).agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
     order = Window.partitionBy("query").orderBy(F.round("score", TIE_DECIMALS).desc(), *key)
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
