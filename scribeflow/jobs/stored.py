@@ -22,7 +22,7 @@ from scribeflow.operators.dedup import keep_first
 from scribeflow.plans.catalog import build_catalog, keyed_links
 from scribeflow.plans.chunks import build_word_chunks
 from scribeflow.plans.incremental import append_new_videos, merge_latest
-from scribeflow.plans.storage import FolderTable
+from scribeflow.plans.storage import FolderTable, KeyedTable
 from scribeflow.sources.tables import SCHEMAS
 
 
@@ -43,12 +43,20 @@ def chunk_table(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, _schema(CHUNK_CONTRACT))
 
 
-def latest_table(spark: SparkSession, path: str) -> tuple[FolderTable, FolderTable]:
+def keyed_catalog_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _schema(CATALOG_CONTRACT), "video_id")
+
+
+def keyed_chunk_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _schema(CHUNK_CONTRACT), "video_id")
+
+
+def latest_table(spark: SparkSession, path: str) -> tuple[KeyedTable, FolderTable]:
     """The stored latest-response table and its fetch log."""
     crawl_schema = SCHEMAS["crawl_responses"]
     latest = StructType(list(crawl_schema.fields) + [StructField("attempts", LongType(), True)])
     log = StructType([crawl_schema["url"], crawl_schema["fetched_at"]])
-    return FolderTable(spark, path, latest), FolderTable(spark, path + "_fetch_log", log)
+    return KeyedTable(spark, path, latest, "url"), FolderTable(spark, path + "_fetch_log", log)
 
 
 def merge_crawl_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Incremental maintenance of stored catalog, chunk and crawl tables.
 
-All updates go through FolderTable commits, so a run that stops part way
+All updates are single commits of a stored table, so a run that stops part way
 leaves the previous table, and running it again gives the completed result.
 """
 
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scribeflow.plans.storage import FolderTable
+from scribeflow.plans.storage import FolderTable, KeyedTable
+from scribeflow.session import stored
+from scribeflow.sources.crawl import latest_responses
 
 
 def append_new_videos(table: FolderTable, catalog: DataFrame) -> DataFrame:
@@ -18,8 +20,8 @@ def append_new_videos(table: FolderTable, catalog: DataFrame) -> DataFrame:
     Ids already stored count as ingested, so a rerun over the same input
     appends nothing and a restarted run never duplicates a video.
     """
-    stored = table.read().select(F.col("video_id").alias("__stored"))
-    new = catalog.join(stored, F.col("video_id") == F.col("__stored"), "left_anti")
+    held = table.read().select(F.col("video_id").alias("__stored"))
+    new = catalog.join(held, F.col("video_id") == F.col("__stored"), "left_anti")
     return table.append(new)
 
 
@@ -33,40 +35,31 @@ def insert_new_chunks(table: FolderTable, chunks: DataFrame) -> DataFrame:
     return table.append(new)
 
 
-def replace_video_chunks(table: FolderTable, chunks: DataFrame) -> DataFrame:
+def replace_video_chunks(table: KeyedTable, chunks: DataFrame) -> DataFrame:
     """For every video in ``chunks``, replace all its stored chunks with the new ones;
-    other videos keep theirs.  One commit rewrites the table."""
-    videos = chunks.select(F.col("video_id").alias("__v")).distinct()
-    kept = table.read().join(videos, F.col("video_id") == F.col("__v"), "left_anti")
-    return table.overwrite(kept.unionByName(chunks.select(*kept.columns)))
+    other videos keep theirs.  ``table`` is keyed by video_id."""
+    return table.replace(chunks.select("video_id").distinct(), chunks)
 
 
-def merge_latest(table: FolderTable, fetch_log: FolderTable, rows: DataFrame,
+def merge_latest(table: KeyedTable, fetch_log: FolderTable, rows: DataFrame,
                  token: str | None = None) -> DataFrame:
     """Merge raw crawl rows into a stored latest-response table.
 
-    ``table`` holds fetch_latest_responses rows; ``fetch_log`` holds the
+    ``table`` holds fetch_latest_responses rows, keyed by url; ``fetch_log`` holds the
     distinct (url, fetched_at) keys merged so far.  The new keys are appended
     to the log first (once per ``token``), then the URLs the rows touch are
     recomputed: the newer of stored and arriving latest response, and attempts
     recounted from the log.  Repeated, late or already-merged rows therefore
     change nothing, and a merge stopped between the two commits is repaired by
-    running it again.  Untouched URLs are carried over as stored.
+    running it again.  Of the stored responses, only buckets with touched URLs are read
+    and written.
     """
-    from scribeflow.sources.crawl import latest_responses
-
     fetch_log.append(rows.select("url", "fetched_at").distinct(), token)
-    arriving = latest_responses(rows)
-    touched = arriving.select(F.col("url").alias("__u"))
-    counts = (fetch_log.read().join(touched, F.col("url") == F.col("__u"), "left_semi")
+    arriving = stored(latest_responses(rows), "arriving_responses")
+    touched = arriving.select("url")
+    counts = (fetch_log.read().join(touched, "url", "left_semi")
               .groupBy("url").agg(F.count_distinct("fetched_at").cast("bigint").alias("attempts")))
-    stored = table.read()
-    kept = stored.join(touched, F.col("url") == F.col("__u"), "left_anti")
-    candidates = stored.drop("attempts").join(touched, F.col("url") == F.col("__u"), "left_semi") \
-        .unionByName(arriving)
+    candidates = table.read(touched).drop("attempts").unionByName(arriving)
     newest = candidates.groupBy("url").agg(
         F.max(F.struct("fetched_at", "status", "content_type", "body")).alias("r"))
-    updated = newest.join(counts, "url").select(
-        "url", F.col("r.fetched_at").alias("fetched_at"), F.col("r.status").alias("status"),
-        F.col("r.content_type").alias("content_type"), F.col("r.body").alias("body"), "attempts")
-    return table.overwrite(kept.unionByName(updated))
+    return table.replace(touched, newest.join(counts, "url").select("url", "r.*", "attempts"))

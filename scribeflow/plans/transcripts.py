@@ -29,6 +29,7 @@ from scribeflow.operators.evaluation import evaluate_once, spread
 from scribeflow.session import stored
 
 TRANSCRIPT_COLUMNS = TRANSCRIPT_CONTRACT.names()
+MEASURES = ["__urls_ok", "__no_text", "__placeholder", "__long", "__digest"]
 
 
 def with_media_urls(df: DataFrame, mode: str = "first") -> DataFrame:
@@ -62,13 +63,11 @@ def with_transcript(df: DataFrame) -> DataFrame:
     return evaluate_once(with_media_urls(df), transcript=captions_to_text(F.col("vtt")))
 
 
-def narrow_rows(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
-    """Keys, URLs and content measures of every row: what the choices need."""
-    cols = list(dict.fromkeys([row_key, "video_id", *order_by]))
-    base = with_transcript(df)
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` with its transcript, derived URLs and the content measures in ``MEASURES``."""
     text = F.col("transcript")
-    return base.select(
-        *cols, "mp4_url", "mp3_url", "vtt_url",
+    return with_transcript(df).select(
+        "*",
         urls_ok().alias("__urls_ok"),
         text.isNull().alias("__no_text"),
         is_placeholder(text).alias("__placeholder"),
@@ -77,6 +76,16 @@ def narrow_rows(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFra
     )
 
 
+def narrow_rows(df: DataFrame, row_key: str, order_by: Sequence[str]) -> DataFrame:
+    """Keys, URLs and content measures of every row: what the choices need.
+
+    Rows stored by ``measured`` are not measured again.
+    """
+    cols = list(dict.fromkeys([row_key, "video_id", *order_by]))
+    rows = df if set(MEASURES) <= set(df.columns) else measured(df)
+    return rows.select(*cols, "mp4_url", "mp3_url", "vtt_url", *MEASURES)
+
+
 def surviving_keys(df: DataFrame, row_key: str, order_by: Sequence[str],
                    one_per_video: bool = True) -> DataFrame:
     """Row keys the transcript table keeps."""

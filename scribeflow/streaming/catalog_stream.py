@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scribeflow.operators import catalog as ops
 from scribeflow.operators.contracts import CATALOG_CONTRACT
 from scribeflow.plans.catalog import CatalogRules, keyed_links
-from scribeflow.plans.storage import FolderTable
+from scribeflow.plans.storage import KeyedTable
+from scribeflow.session import stored
 from scribeflow.sources.tables import SCHEMAS
 
 LINK_KEY = ["listing_id", "pos"]
@@ -22,7 +23,7 @@ def catalog_rows(winners: DataFrame, rules: CatalogRules, known: DataFrame) -> D
 
 
 def run_catalog_stream(spark: SparkSession, source_dir: str, rules: CatalogRules, known: DataFrame,
-                       table: FolderTable, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+                       table: KeyedTable, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Process all files now in ``source_dir`` and return the stored catalog.
 
     The per-video choice (smallest (listing_id, pos)) is a streaming
@@ -30,6 +31,7 @@ def run_catalog_stream(spark: SparkSession, source_dir: str, rules: CatalogRules
     whose winner changed, and their catalog rows are recomputed: written when
     the new winner is catalogued, removed when it is not (ingested or
     unmapped).  Late rows take part like any other; copies change nothing.
+    ``table`` is keyed by video_id, and only buckets with changed videos are rewritten.
     """
     reader = spark.readStream.schema(SCHEMAS["link_records"])
     if files_per_batch:
@@ -39,11 +41,8 @@ def run_catalog_stream(spark: SparkSession, source_dir: str, rules: CatalogRules
         F.min(F.struct("listing_id", "pos", "section", "title")).alias("w"))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select("video_id", "w.*")
-        rows = catalog_rows(changed, rules, known)
-        kept = table.read().join(changed.select(F.col("video_id").alias("__v")),
-                                 F.col("video_id") == F.col("__v"), "left_anti")
-        table.overwrite(kept.unionByName(rows))
+        changed = stored(batch.select("video_id", "w.*"), "changed_videos")
+        table.replace(changed, catalog_rows(changed, rules, known))
 
     query = (winners.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from scribeflow.plans.catalog import build_catalog
-from scribeflow.plans.storage import FolderTable
+from scribeflow.plans.storage import KeyedTable
 from scribeflow.session import job_dir
 from scribeflow.streaming.catalog_stream import run_catalog_stream
 from scribeflow.operators.contracts import CATALOG_CONTRACT
@@ -29,8 +29,8 @@ def test_stream_catalog_equals_batch(spark):
     source = os.path.join(root, "incoming")
     _write_batches(links, source, [[1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11, 12, 13]])
     late.write.parquet(os.path.join(source, "batch=9"))
-    table = FolderTable(spark, os.path.join(root, "catalog"),
-                        spark.createDataFrame([], CATALOG_CONTRACT.schema_ddl()).schema)
+    table = KeyedTable(spark, os.path.join(root, "catalog"),
+                        spark.createDataFrame([], CATALOG_CONTRACT.schema_ddl()).schema, "video_id")
     got = run_catalog_stream(spark, source, neutral.rules_of(spark), known, table,
                              os.path.join(root, "checkpoint"), files_per_batch=1)
     want = build_catalog(links.unionByName(late), neutral.rules_of(spark), known)
