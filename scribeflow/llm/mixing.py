@@ -19,6 +19,7 @@ from scribeflow.llm.tables import stored
 
 STEPS, WAYS = 4, 32     # the exponent is found to within WAYS ** -STEPS
 SLICE = 100             # documents whose tokens are summed before their order is
+RUN = 4096              # slices that one task puts in order
 
 
 def word_count(text: Column) -> Column:
@@ -26,6 +27,12 @@ def word_count(text: Column) -> Column:
     return F.greatest(F.lit(1), F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))).cast("long")
 
 
+def sum_before(value: str, order: str, *group: str) -> Column:
+    """The sum of ``value`` over all earlier rows of the group; 0 for the first."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
 def find_exponent(shares: DataFrame, max_repeats: float, target_entropy: float | None) -> float:
     """The smallest exponent whose mixture keeps to the limit and is no flatter than the target.
 
@@ -84,9 +91,14 @@ def mix(docs: DataFrame, source: str = "source", max_repeats: float = 2.0, targe
     at = F.pmod(F.xxhash64("hash", "reading"), F.lit(1 << 40)) / (1 << 40) * F.col("slices")
     read = (rows.join(budgets, "of").select("*", readings).withColumn("at", at)
             .withColumn("slice", F.floor("at")))
-    earlier = Window.partitionBy("of", "reading").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (read.groupBy("of", "reading", "slice").agg(F.sum("n_tokens").alias("in_slice"))
-              .withColumn("before", F.coalesce(F.sum("in_slice").over(earlier), F.lit(0))))
+    # tokens before each slice: those of earlier runs of slices, and of earlier slices in its run
+    slices = stored(read.groupBy("of", "reading", "slice").agg(F.sum("n_tokens").alias("in_slice"))
+                    .withColumn("run", F.floor(F.col("slice") / RUN)), "slices")
+    runs = slices.groupBy("of", "reading", "run").agg(F.sum("in_slice").alias("in_run"))
+    runs = runs.select("of", "reading", "run", sum_before("in_run", "run", "of", "reading").alias("before_run"))
+    slices = (slices.withColumn("before_slice", sum_before("in_slice", "slice", "of", "reading", "run"))
+              .join(runs, ["of", "reading", "run"])
+              .select("of", "reading", "slice", "in_slice", (F.col("before_run") + F.col("before_slice")).alias("before")))
     tokens_before = F.col("before") + (F.col("at") - F.col("slice")) * F.col("in_slice")
     progress = (F.col("reading") + tokens_before / F.col("tokens")) / F.col("repeats")
     return (read.join(slices, ["of", "reading", "slice"]).withColumn("place", progress * n_blocks)
