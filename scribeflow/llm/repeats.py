@@ -18,14 +18,14 @@ those only strings whose part right before or after the spot is found there agai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scribeflow.llm.tables import stored
+from scribeflow.llm.tables import scratch, stored
 
 PIECE = 1 << 20         # bytes worked on at once
 LOW = np.uint64(0xFFFFFFFF)
@@ -127,21 +127,11 @@ def without(text: str, spans: np.ndarray | None, length: int) -> tuple[bytes, in
             int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])))
 
 
-def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
+def repeated_spans(texts: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``row``, ``check`` and ``spans``: where strings start that occur more than once in ``texts``.
 
-    Texts are UTF-8 bytes.  Every byte goes that is part of a string of ``length`` bytes (16 or
-    more) which also starts anywhere else, in the same text or another; such strings may
-    overlap.  All are judged on the texts as they come.  ``kept`` (binary) holds the other bytes,
-    ``n_spans`` counts the removed stretches.  One row per input row; repeated rows are
-    copies of each other and lose all strings.  Null counts as empty, and texts under
-    ``length`` bytes stay as they are.  Columns of ``docs`` with the names above are replaced.
+    ``texts`` has ``row``, ``check`` and ``text``.  ``keep`` stores intermediate tables, which the result reads.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    # rows that are equal in these two numbers are copies, which lose the same strings
-    own = [F.xxhash64("doc_id", "text").alias("row"), F.hash("text", "doc_id").alias("check")]
-    texts = docs.select(*own, "text").where(F.octet_length("text") >= length)
-
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for found in spots(raw_texts(rows["text"]), length):
@@ -156,30 +146,30 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def more_than_one(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
 
-    shared = stored(more_than_one(texts.select("text").mapInPandas(find_buckets, "bucket bigint"), "bucket"), "shared_buckets")
+    shared = keep(more_than_one(texts.select("text").mapInPandas(find_buckets, "bucket bigint"), "bucket"), "shared_buckets")
     found = texts.mapInPandas(find, "bucket bigint, stretch bigint, first int, last int, spot int, "
                               "before int, behind int, row bigint, check int")
     span = (F.shiftleft(F.col("first").cast("long"), SPAN) + F.col("last")).alias("span")
-    near = stored(found.join(shared, "bucket").select("bucket", "stretch", F.struct("row", "check", span).alias("at"), "spot", "before", "behind"),
-                  "stretches")
-    again = stored(near.groupBy("bucket", "stretch").agg(F.count("*").alias("n"), F.min("at").alias("one")).where("n > 1"),
-                   "repeated_stretches")
-    judged = stored(near.join(again, ["bucket", "stretch"], "left").select("bucket", "at.*", F.col("n").isNotNull().alias("again"), "spot", "before", "behind"),
-                    "judged_stretches")
+    near = keep(found.join(shared, "bucket").select("bucket", "stretch", F.struct("row", "check", span).alias("at"), "spot", "before", "behind"),
+                "stretches")
+    again = keep(near.groupBy("bucket", "stretch").agg(F.count("*").alias("n"), F.min("at").alias("one")).where("n > 1"),
+                 "repeated_stretches")
+    judged = keep(near.join(again, ["bucket", "stretch"], "left").select("bucket", "at.*", F.col("n").isNotNull().alias("again"), "spot", "before", "behind"),
+                  "judged_stretches")
     lone = judged.where("not again")
     for side in ("before", "behind"):
-        lone = lone.join(stored(more_than_one(near, "bucket", side).withColumn(f"same_{side}", F.lit(True)), f"same_{side}"),
+        lone = lone.join(keep(more_than_one(near, "bucket", side).withColumn(f"same_{side}", F.lit(True)), f"same_{side}"),
                          ["bucket", side], "left")
     # a string that holds a neighbouring part which no other spot of the bucket has beside it occurs once
     depth, first, last = spot_depth(length), F.shiftright("span", SPAN), F.col("span").bitwiseAND(int(LOW))
     first = F.when(F.col("same_before"), first).otherwise(F.greatest(first, F.col("spot") - depth + 1))
     last = F.when(F.col("same_behind"), last).otherwise(F.least(last, F.col("spot") - length + 2 * depth - 1))
-    alone = stored(lone.select("bucket", "row", "check", first.alias("first"), last.alias("last")).where("first <= last")
-                   .select("bucket", "row", "check", span), "lone_stretches")
+    alone = keep(lone.select("bucket", "row", "check", first.alias("first"), last.alias("last")).where("first <= last")
+                 .select("bucket", "row", "check", span), "lone_stretches")
     # strings of a lone stretch can also occur in repeated ones of the same bucket: one of each is enough to tell
     others = again.join(alone.select("bucket").distinct(), "bucket", "left_semi").select("one.*")
     # stretches are numbered, so that the many strings carry a small number each
-    open_spans = stored(alone.select("row", "check", "span").union(others).withColumn("place", F.monotonically_increasing_id()), "open_spans")
+    open_spans = keep(alone.select("row", "check", "span").union(others).withColumn("place", F.monotonically_increasing_id()), "open_spans")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -200,14 +190,32 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.DataFrame({"string": names.view(np.int64), "place": np.repeat([place for _, place in found], sizes), "inside": inside})
 
     of_text = open_spans.groupBy("row", "check").agg(F.collect_list(F.struct("span", "place")).alias("at"))
-    single = stored(texts.join(of_text, ["row", "check"]).select("text", "at.span", "at.place").mapInPandas(
+    single = keep(texts.join(of_text, ["row", "check"]).select("text", "at.span", "at.place").mapInPandas(
         strings, "string bigint, place bigint, inside int"), "strings")
-    repeated = (single.join(stored(more_than_one(single, "string"), "repeated_strings"), "string")
+    repeated = (single.join(keep(more_than_one(single, "string"), "repeated_strings"), "string")
                 .groupBy("place").agg(F.collect_list("inside").alias("inside")))
     one_start = F.transform("inside", lambda i: (F.shiftright("span", SPAN) + i) * ((1 << SPAN) + 1))
-    spans = (judged.where("again").select("row", "check", F.array("span").alias("spans"))
-             .union(open_spans.join(repeated, "place").select("row", "check", one_start.alias("spans")))
-             .groupBy("row", "check").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return (judged.where("again").select("row", "check", F.array("span").alias("spans"))
+            .union(open_spans.join(repeated, "place").select("row", "check", one_start.alias("spans")))
+            .groupBy("row", "check").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+
+
+def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    Texts are UTF-8 bytes.  Every byte goes that is part of a string of ``length`` bytes (16 or
+    more) which also starts anywhere else, in the same text or another; such strings may
+    overlap.  All are judged on the texts as they come.  ``kept`` (binary) holds the other bytes,
+    ``n_spans`` counts the removed stretches.  One row per input row; repeated rows are
+    copies of each other and lose all strings.  Null counts as empty, and texts under
+    ``length`` bytes stay as they are.  Columns of ``docs`` with the names above are replaced.
+    """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    # rows that are equal in these two numbers are copies, which lose the same strings
+    own = [F.xxhash64("doc_id", "text").alias("row"), F.hash("text", "doc_id").alias("check")]
+    texts = docs.select(*own, "text").where(F.octet_length("text") >= length)
+    with scratch(docs.sparkSession, "repeats") as keep:
+        spans = stored(repeated_spans(texts, length, keep), "repeated_spans")
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
