@@ -3,9 +3,9 @@
 A URL can only be ruled by the domains above its host and the beginnings of its
 path.  Each of these combinations is looked up in a Bloom filter of all rules, which
 is cut into 64-bit blocks: one block holds all bits of a key, so a lookup is one
-lookup.  The filter is small enough to be sent to every task, however many rules there
-are.  Combinations that pass are then joined with the rules themselves, which
-removes those that passed by chance.
+lookup.  The filter grows with the rules.  Up to a fixed size it is sent to every task,
+beyond that it is joined by block.  Combinations that pass are then joined with the
+rules themselves, which removes those that passed by chance.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 1 << 18        # 64-bit blocks: at most a few MB to send
-BITS_PER_KEY = 4
+from scribeflow.llm.tables import stored
+
+SENT_BLOCKS = 1 << 18       # 64-bit blocks of a filter that is sent to every task: at most a few MB
+BITS_PER_KEY, KEYS_PER_BLOCK = 4, 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -42,7 +44,7 @@ def filter_bits(key: Column) -> Column:
     return out
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", sent_blocks: int = SENT_BLOCKS) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every page.
 
     ``rules`` has ``host``, ``path`` and ``verdict``.  A rule fits its host and all
@@ -51,14 +53,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     none fits, and ``rule`` is null there.  Of rules with equal host and path the
     alphabetically last verdict counts, so block beats allow; rules with a null are left
     out.  One row per input row, repeated rows included.  Other columns are not read.
+    A filter of more than ``sent_blocks`` blocks is joined instead of sent to every task.
     """
     rules = (rules.where(F.col("host").isNotNull() & F.col("path").isNotNull() & F.col("verdict").isNotNull())
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
              .select(F.struct(F.col("host").alias("h"), F.col("path").alias("p")).alias("key"), "verdict"))
     n_rules, lengths = rules.agg(F.count("*"), F.collect_set(F.char_length("key.p"))).first()
-    n_blocks = min(MAX_BLOCKS, max(1, n_rules // 4))
+    n_blocks = max(1, n_rules // KEYS_PER_BLOCK)
     blocks = rules.groupBy(filter_block(F.col("key"), n_blocks).alias("block")).agg(
         F.bit_or(filter_bits(F.col("key"))).alias("set"))
+    # a stored filter lets Spark split the lookups of a common block between tasks
+    blocks = F.broadcast(blocks) if n_blocks <= sent_blocks else stored(blocks, "rule_filter").hint("merge")
 
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -71,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
             .select("host", "path", "h", F.explode("starts").alias("p"))
             .select("host", "path", F.struct("h", "p").alias("key")))
     bits = filter_bits(F.col("key"))
-    possible = (keys.withColumn("block", filter_block(F.col("key"), n_blocks)).join(F.broadcast(blocks), "block")
+    possible = (keys.withColumn("block", filter_block(F.col("key"), n_blocks)).join(blocks, "block")
                 .where(F.col("set").bitwiseAND(bits) == bits).select("host", "path", "key"))
     length = F.struct(F.char_length("key.h") + F.char_length("key.p"), F.char_length("key.h"))
     decided = (possible.join(rules, "key").groupBy("host", "path")

@@ -1,6 +1,7 @@
 """Searches, links, rules and mixtures against brute force.  All rows are made up for the tests."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scribeflow.llm import jaccard, mixing, search, urls, vectors
 from scribeflow.llm.groups import connected
+from scribeflow.llm.tables import CLEANUP, scratch, stored
 
 
 def reach(n, links):
@@ -112,6 +114,42 @@ def test_longest_rule_wins(spark):
     assert {r["page_id"]: tuple(r)[1:] for r in found} == dict(enumerate(want.values()))
 
 
+@pytest.mark.parametrize("sent_blocks", [urls.SENT_BLOCKS, 10])
+def test_thousands_of_rules_equal_trying_each(spark, sent_blocks):
+    draw = random.Random(5)
+
+    def host():
+        return ".".join(draw.choices("abcdefgh", k=draw.randint(1, 4)))
+
+    def path():
+        return "/" + "".join(draw.choices("xyz/", k=draw.randint(0, 5)))
+
+    rules = {(host(), path()): draw.choice(["allow", "block"]) for _ in range(4000)}
+    pages = [(i, host(), path()) for i in range(400)] + [(400, "i", "/")]
+
+    def judged(at, under):
+        fits = [(len(h) + len(p), len(h), h + p, verdict) for (h, p), verdict in rules.items()
+                if f".{at}".endswith(f".{h}") and under.startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    found = urls.judge_urls(spark.createDataFrame([(i, f"http://{h}{p}?q") for i, h, p in pages], "page_id long, url string"),
+                            spark.createDataFrame([(*key, v) for key, v in rules.items()], "host string, path string, verdict string"),
+                            sent_blocks=sent_blocks)
+    assert {r.page_id: (r.rule, r.verdict) for r in found.collect()} == {i: judged(h, p) for i, h, p in pages}
+
+
+def test_scratch_tables_are_removed_once_their_result_is_stored(spark):
+    before = spark.conf.get(CLEANUP, None)
+    with scratch(spark, "halves") as keep:
+        half = keep(spark.range(10).groupBy((F.col("id") % 2).alias("odd")).count(), "half")
+        folder = half.inputFiles()[0].removeprefix("file:").rsplit("/", 2)[0]
+        assert os.path.isdir(folder)
+        result = stored(half.groupBy().agg(F.sum("count").alias("n")), "whole")
+    assert result.first().n == 10
+    assert not os.path.exists(folder)
+    assert spark.conf.get(CLEANUP, None) == before
+
+
 def test_mixture_keeps_all_and_repeats_small_sources(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("five words in each text").alias("text"),
                                     F.expr("CASE WHEN id < 4000 THEN 'large' WHEN id < 5500 THEN 'middle' END").alias("source"),
