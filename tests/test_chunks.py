@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from scribeflow.jobs.tokens import explode_subword
 from scribeflow.operators import subword
 from scribeflow.operators.chunking import explode_word_chunks, word_window_array
 from scribeflow.operators.subword import (boundary_strengths, chunk_spans, chunk_with, count_tokens,
@@ -150,3 +151,10 @@ def test_counting_holds_no_encodings_of_a_whole_batch(tokenizer, monkeypatch):
     counts = subword.token_counter("any").func(pd.Series(["one two", None, "", "two three"] * 500))
     assert counts.tolist() == [2, pd.NA, 0, 2] * 500
     assert sorted(watched.encoded) == ["one", "three", "two"]
+
+
+def test_a_stored_table_is_chunked_in_many_small_tasks(spark, tmp_path):
+    spark.range(400).selectExpr("id", "'some words' AS text").coalesce(1).write.parquet(str(tmp_path / "texts"))
+    chunks = explode_subword(spark.read.parquet(str(tmp_path / "texts")), "text", ["id"])
+    sizes = [n for n in chunks.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    assert sum(sizes) == 400 and max(sizes) <= 400 / spark.sparkContext.defaultParallelism / 4
