@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TILE = 4096     # vectors on either side of a matrix product
-FAN_IN = 64     # top lists merged at once
+from scribeflow.llm.tables import stored
+from scribeflow.operators.blocks import Best, best_of_blocks, leave_out_own, places, vector_blocks
+
+TILE = 4096     # vectors in a block
+FAN_IN = 64     # blocks of candidates whose best are merged in one task, at most
 LARGEST = (1 << 63) - 1
+NONE = -LARGEST - 1     # below any score
 
 
 def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact integer products of whole-valued vectors; sums beyond 64 bits stay at the limit."""
-    if not len(queries) or not len(rows):
-        return np.zeros((len(queries), len(rows)), dtype=np.int64)
-    if np.abs(queries).max() * np.abs(rows).max() * queries.shape[1] < 2.0 ** 53:
-        return (queries @ rows.T).astype(np.int64)
+    """Exact integer products of whole-valued vectors, in the fastest type that holds them; sums beyond 64 bits stay at the limit."""
+    largest = np.abs(queries).max() * np.abs(rows).max() * queries.shape[1]
+    if largest < 2.0 ** 24:
+        return queries.astype(np.float32) @ rows.astype(np.float32).T
+    if largest < 2.0 ** 53:
+        return queries @ rows.T
     exact = np.array([[int(x) for x in v] for v in queries], dtype=object) @ np.array(
         [[int(x) for x in v] for v in rows], dtype=object).T
     return np.clip(exact, -LARGEST, LARGEST).astype(np.int64)
@@ -34,6 +36,17 @@ def best_of_each(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
 
 
+def match(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Add the rows that are among the best so far; ``ids`` ascend."""
+    scores = inner_products(queries, rows)
+    leave_out_own(scores, query_ids, ids, NONE)
+    k, least = best.scores.shape[1], best.scores[:, -1]
+    query, row = best_of_each(scores, k) if (least == NONE).any() else places(scores >= least.astype(scores.dtype)[:, None])
+    found = scores[query, row].astype(np.int64)
+    better = (found > least[query]) | (found == least[query]) & (found > NONE) & (ids[row] < best.ids[query, -1])
+    best.add(query[better], ids[row[better]], found[better])
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is there, has components, and all of them are finite numbers."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -50,39 +63,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     without ``vec_id``, and vectors of different lengths are not compared.  Repeated rows
     count once.  Other columns are not read.
 
-    Queries and candidates are cut into blocks; each pair of blocks is one matrix
-    product, of which every query keeps its best ``k``.  Those short lists are merged in
-    a tree, FAN_IN at a time.
+    Vectors are packed into blocks and stored once.  Each task reads its share of the
+    candidates and the queries from there and keeps only the best ``k`` of each query,
+    so neither its memory nor what is shuffled grows with the number of pairs of blocks.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    rows = (vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-            .select("vec_id", whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")).distinct())
-
-    def blocks(side: DataFrame, n: int, block: str) -> DataFrame:
-        dealt = side.withColumn(block, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)))
-        return dealt.groupBy(F.size("vector").alias("width"), block).agg(
-            F.collect_list("vec_id").alias(f"{block}_ids"), F.flatten(F.collect_list("vector")).alias(f"{block}_rows"))
-
-    n_queries, n_rows = rows.agg(F.count_if("asks"), F.count("*")).first()
-    n_batches, n_shards = (max(1, -(-n // TILE)) for n in (n_queries, n_rows))
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long")))
-    tiles = (blocks(rows.where("asks"), n_batches, "batch").withColumn("shard", every_shard)
-             .join(blocks(rows, n_shards, "shard"), ["width", "shard"]))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in (t for pdf in batches for t in pdf.itertuples(index=False)):
-            by_id = np.argsort(tile.shard_ids, kind="stable")
-            ids, x = tile.shard_ids[by_id], tile.shard_rows.reshape(-1, tile.width)[by_id]
-            scores = inner_products(tile.batch_rows.reshape(-1, tile.width), x)
-            query, row = best_of_each(scores, k + 1)     # one more, for the query itself
-            found = pd.DataFrame({"shard": tile.shard, "query_id": tile.batch_ids[query], "vec_id": ids[row], "score": scores[query, row]})
-            yield found[found["query_id"] != found["vec_id"]]
-
-    best = tiles.mapInPandas(run, "shard bigint, query_id bigint, vec_id bigint, score bigint")
-    while True:
-        n_shards = -(-n_shards // FAN_IN)
-        first = Window.partitionBy("query_id", "shard").orderBy(F.desc("score"), "vec_id")
-        best = (best.withColumn("shard", F.floor(F.col("shard") / FAN_IN))
-                .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k))
-        if n_shards == 1:
-            return best.select("query_id", "rank", "vec_id", "score")
+    asks = F.coalesce(is_query, F.lit(False))
+    takes_part = F.col("vec_id").isNotNull() & usable(F.col("embedding"))
+    n_queries, n_rows = vectors.agg(F.count_if(asks), F.count("*")).first()
+
+    def blocks(side: DataFrame, n: int, least_parts: int) -> DataFrame:
+        packed = vector_blocks(side.select("vec_id", whole.alias("vector")).distinct(), "vec_id", "vector", TILE,
+                               max(least_parts, -(-n // (TILE * FAN_IN))))
+        return stored(packed, "vector_blocks")
+
+    best = best_of_blocks(blocks(vectors.where(asks & takes_part), n_queries, 1),
+                          blocks(vectors.where(takes_part), n_rows, 4 * vectors.sparkSession.sparkContext.defaultParallelism),
+                          match, lambda n: Best(n, k, NONE), ("query_id", "vec_id", "score"), "bigint")
+    first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return best.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

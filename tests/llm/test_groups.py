@@ -55,6 +55,24 @@ def test_top_k_equals_brute_force(embeddings, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_top_k_does_not_copy_vectors_for_every_pair_of_blocks(embeddings, monkeypatch):
+    monkeypatch.setattr(search, "TILE", 20)
+    plan = search.top_k(embeddings[0], F.col("vec_id") % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(query_id" in shuffles[0], plan      # only the short lists of each query
+
+
+def test_top_k_of_equal_and_huge_vectors(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(40)] + [(100 + i, [1e12 * (i + 1), 0.5]) for i in range(4)] + [(200, [3.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in search.top_k(df, F.col("vec_id").isin(0, 7, 100, 200), k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    near = [(103 - i, 256 * 256 * 10 ** 12 * (4 - i) + 512 * 128) for i in range(4)]
+    assert found == {0: [*near, (1, 5 * 65536)], 7: [*near, (0, 5 * 65536)],
+                     100: [(101, search.LARGEST), (102, search.LARGEST), (103, search.LARGEST), (0, near[3][1]), (1, near[3][1])]}
+
+
 def test_vector_links_equal_brute_force(embeddings):
     df, x = embeddings
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
