@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from scribeflow.operators import ranking
 from scribeflow.operators.ranking import best_matches, term_counts
 
 
@@ -41,3 +42,24 @@ def test_best_matches_equal_scoring_everything(spark):
             got.setdefault(r.query, []).append(r.id)
         for q in queries:
             assert got.get(" ".join(q), []) == _all_scores(texts, q, k), q
+
+
+def test_pairs_of_queries_and_texts_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "QUERIES_AT_ONCE", 3)
+    monkeypatch.setattr(ranking, "BLOCKS_HELD", 2)
+    texts = {i: ["the"] * (1 + i % 3) + [f"w{i % 7}", f"w{i % 5}"] for i in range(300)}
+    queries = [["the", f"w{i}"] for i in range(7)]
+    asked = spark.createDataFrame([(" ".join(q), q) for q in queries], "query string, terms array<string>")
+    counts = term_counts(spark.createDataFrame(list(texts.items()), "id long, terms array<string>"), ["id"],
+                         asked.select(F.explode("terms").alias("term")).distinct())
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "10")     # several blocks of texts in each task
+    try:
+        best = best_matches(asked, counts, ["id"], len(texts), sum(map(len, texts.values())) / len(texts), 4)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        got = [(r["query"], r["id"]) for r in best.orderBy("query", "rank").collect()]
+    finally:
+        spark.conf.set(batch, before)
+    assert got == [(" ".join(q), i) for q in queries for i in _all_scores(texts, q, 4)]
+    assert "Exchange" not in plan[plan.index("MapInPandas"):plan.index("CartesianProduct")], plan     # cut to the best before any shuffle
